@@ -335,3 +335,79 @@ def merged_user_history(spark, d):
 
 def export_history_lists(spark, d):
     return online.history_list_rows(online.current_history(_ratings(spark, d), _events(spark, d)))
+
+
+# --- streams ---------------------------------------------------------------------------------------------
+# Each runs its stream to the end of the available log (availableNow) from a
+# fresh checkpoint, then returns the final table read back from the sink.
+
+def _log_source(d):
+    return f"{d.rstrip('/')}/rating_log.parquet"
+
+
+def read_message_stream(spark, d):
+    from ratewise.streaming import log_stream
+    root = new_work_dir(spark, "read_message_stream")
+    log = log_stream.read_message_stream(spark, _log_source(d))
+    q = (log.writeStream.format("parquet").option("path", f"{root}/out")
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def write_message_stream(spark, d):
+    from ratewise.streaming import log_stream
+    root = new_work_dir(spark, "write_message_stream")
+    log = log_stream.read_message_stream(spark, _log_source(d))
+    log_stream.write_message_stream(log, f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def log_filter_stream(spark, d):
+    from ratewise.streaming import log_stream
+    root = new_work_dir(spark, "log_filter_stream")
+    log_stream.log_filter_stream(spark, _log_source(d), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def rating_event_stream(spark, d):
+    from ratewise.streaming import log_stream
+    root = new_work_dir(spark, "rating_event_stream")
+    log_stream.rating_event_stream(spark, _log_source(d), f"{root}/events", f"{root}/rejects",
+                                   f"{root}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{root}/events").select("seq", "user_id", "product_id", "score", "ts")
+
+
+def online_recommendations_stream(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "online_recommendations_stream")
+    recommender, q = online_stream.online_recommendations_stream(
+        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root)
+    q.awaitTermination()
+    return recommender.user_recs()
+
+
+def user_history_stream(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "user_history_stream")
+    recommender, q = online_stream.online_recommendations_stream(
+        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root,
+        with_recommendations=False)
+    q.awaitTermination()
+    return recommender.user_history()
+
+
+def upsert_user_recs(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "upsert_user_recs")
+    recs_table, q = online_stream.upsert_user_recs_stream(spark, _log_source(d), table(spark, d, "product_recs"),
+                                                          root)
+    q.awaitTermination()
+    return recs_table.read()
+
+
+def rating_counts_stream(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "rating_counts_stream")
+    online_stream.rating_counts_stream(spark, _log_source(d), root).awaitTermination()
+    return online_stream.read_rating_counts(spark, root, _ratings(spark, d))
