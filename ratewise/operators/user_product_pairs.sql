@@ -1,0 +1,3 @@
+-- Every rating user with every rated product.
+SELECT u.user_id, p.product_id
+FROM (SELECT DISTINCT user_id FROM product_ratings) u CROSS JOIN (SELECT DISTINCT product_id FROM product_ratings) p
