@@ -106,7 +106,7 @@ def _known(ratings: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
 
 
 def top_user_recs(ratings: DataFrame, user_vectors: DataFrame, product_vectors: DataFrame,
-                  k: int = USER_LIST_SIZE, exclude_rated: bool = False, block_rows: int = 2048) -> DataFrame:
+                  k: int = USER_LIST_SIZE, exclude_rated: bool = False, **block_options) -> DataFrame:
     """Each rating user's ``k`` best positive scores over all rated products.
 
     Flat output ``user_id, rank, product_id, score``.  Scores are factor dot
@@ -119,7 +119,7 @@ def top_user_recs(ratings: DataFrame, user_vectors: DataFrame, product_vectors:
     if exclude_rated:
         exclude = ratings.select(F.col("user_id").alias("left_id"),
                                  F.col("product_id").alias("right_id")).distinct()
-    top = blocked_top_k(users, items, k, min_score=0.0, exclude=exclude, block_rows=block_rows)
+    top = blocked_top_k(users, items, k, min_score=0.0, exclude=exclude, **block_options)
     return top.select(F.col("left_id").alias("user_id"), "rank",
                       F.col("right_id").alias("product_id"), "score")
 
@@ -130,11 +130,11 @@ def user_rec_lists(flat_recs: DataFrame) -> DataFrame:
 
 
 def model_top_user_recs(model: ALSModel, ratings: DataFrame, k: int = USER_LIST_SIZE,
-                        block_rows: int = 2048) -> DataFrame:
+                        **block_options) -> DataFrame:
     """Top ``k`` positive predictions per rating user from a fitted model (flat form)."""
     items = product_factors(model).select(F.col("product_id").alias("id"), F.col("features").alias("vec"))
     users = user_factors(model).select(F.col("user_id").alias("id"), F.col("features").alias("vec"))
-    top = blocked_top_k(users, items, k, min_score=0.0, block_rows=block_rows)
+    top = blocked_top_k(users, items, k, min_score=0.0, **block_options)
     return top.select(F.col("left_id").alias("user_id"), "rank",
                       F.col("right_id").alias("product_id"), "score")
 

@@ -10,17 +10,18 @@ def flatten_recs(recs: DataFrame) -> DataFrame:
     """``product_id, similar_id, similarity`` per distinct directed pair of stored lists.
 
     A neighbour named twice in one list keeps the score at its last position.  The
-    de-duplication runs inside each list with array functions, so flattening needs
-    no shuffle.  Null lists, empty lists and null elements give no rows; self pairs
-    and neighbours missing from the catalog are kept as stored.
+    de-duplication runs inside each list (sort by neighbour id, later positions
+    first, keep the first of each run), so flattening needs no shuffle and costs
+    ``L log L`` for a list of ``L`` entries.  Null lists, empty lists and null
+    elements give no rows; self pairs and neighbours missing from the catalog stay.
     """
-    indexed = F.transform("recs", lambda x, i: F.struct(x.alias("x"), i.alias("i")))
-    last_only = F.filter(indexed, lambda e: e["x"].isNotNull() & e["x"]["product_id"].isNotNull()
-                         & (F.size(F.filter(F.col("recs"), lambda y, j: (j > e["i"]) & (
-                             y["product_id"] == e["x"]["product_id"]))) == 0))
-    return (recs.select("product_id", F.explode(last_only).alias("e"))
-            .select("product_id", F.col("e.x.product_id").alias("similar_id"),
-                    F.col("e.x.score").alias("similarity")))
+    tagged = F.transform("recs", lambda x, i: F.struct(x["product_id"].alias("id"), (-i).alias("neg_pos"),
+                                                       x["score"].alias("score")))
+    present = F.filter(tagged, lambda e: e["id"].isNotNull())
+    ordered = recs.select("product_id", F.array_sort(present).alias("_s"))
+    last = F.filter("_s", lambda e, i: (i == 0) | (F.get(F.col("_s"), i - 1)["id"] != e["id"]))
+    return (ordered.select("product_id", F.explode(last).alias("e"))
+            .select("product_id", F.col("e.id").alias("similar_id"), F.col("e.score").alias("similarity")))
 
 
 def nest_recs(pairs: DataFrame, key: str, item: str = "product_id", score: str = "score",

@@ -83,10 +83,12 @@ def _sliding_recent_events(events: DataFrame, n: int, bucket_seconds: int | None
               .join(offsets, ["user_id", "_b"])
               .select(*EVENT, (F.col("_off") + F.col("_i")).alias("_r")))
     chunk = F.floor((F.col("_r") - 1) / F.lit(n))
-    own = ranked.select(*EVENT, "_r", chunk.alias("_k"), F.lit(True).alias("_own"))
-    halo = ranked.select(*EVENT, "_r", (chunk + 1).alias("_k"), F.lit(False).alias("_own"))
+    # Each event lands in its own chunk and, as context, in the next one.
+    copies = F.explode(F.array(F.struct(chunk.alias("_k"), F.lit(True).alias("_own")),
+                               F.struct((chunk + 1).alias("_k"), F.lit(False).alias("_own"))))
     frame = Window.partitionBy("user_id", "_k").orderBy("_r").rowsBetween(-(n - 1), 0)
-    return (own.unionByName(halo)
+    return (ranked.select(*EVENT, "_r", copies.alias("_c"))
+            .select(*EVENT, "_r", "_c._k", "_c._own")
             .select(*EVENT, "_own", F.collect_list(entry).over(frame).alias("recent"))
             .where("_own").drop("_own"))
 

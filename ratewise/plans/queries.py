@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import approx, evaluation, factors, lists, online, similarity, stats
-from ratewise.session import new_work_dir
+from ratewise.session import new_work_dir, work_root
 from ratewise.sources import catalog, history_lists, rating_lines, rating_log, tables
 
 
@@ -29,7 +29,9 @@ def _edges(spark, d):
 
 
 def _events(spark, d):
-    return rating_log.distinct_events(table(spark, d, "rating_log"))
+    # Parsed once and checkpointed: the online queries read the events several times.
+    work_root(spark)
+    return rating_log.distinct_events(table(spark, d, "rating_log")).checkpoint()
 
 
 def _vectors(spark, d):
@@ -291,6 +293,13 @@ def offline_recommendations(spark, d):
     return tables.read_current(spark, f"{out}/user_recs")
 
 
+def offline_product_recs(spark, d):
+    from ratewise.plans import jobs
+    out = new_work_dir(spark, "offline_product_recs")
+    jobs.offline_recommendations(spark, f"{d}/product_ratings.parquet", out)
+    return tables.read_current(spark, f"{out}/product_recs")
+
+
 # --- online scoring ---------------------------------------------------------------------------------
 
 def event_neighbours(spark, d):
