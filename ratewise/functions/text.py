@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 #: Marker that introduces a rating message inside an application log record.
 RATING_MARKER = "PRODUCT_RATING_PREFIX:"
 
-# Leading or trailing characters at or below U+0020 (controls and the ASCII space).
-# \A and \z anchor at the true ends of the text, whatever line breaks it holds.
-_EDGE_C0 = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters trimmed from both ends of every field: U+0000 to U+0020 (controls and the ASCII space).
+_C0_AND_SPACE = "".join(chr(c) for c in range(0x21))
 _INT_TEXT = r"\A[+-]?[0-9]+\z"
 _DECIMAL_TEXT = r"\A[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 _BOM = "\ufeff"
@@ -27,7 +26,7 @@ def col_(c: Column | str) -> Column:
 
 def strip_c0(c: Column | str) -> Column:
     """Trim leading and trailing characters at or below U+0020 (full-width spaces stay)."""
-    return F.regexp_replace(col_(c), _EDGE_C0, "")
+    return F.trim(col_(c), F.lit(_C0_AND_SPACE))
 
 
 def int32_or_null(trimmed: Column | str) -> Column:

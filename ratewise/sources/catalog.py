@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.rows import select_where
 from ratewise.functions.text import drop_bom, field, int32_or_null, split_keep_empty, strip_c0
 
 PRODUCT_COLUMNS = ["product_id", "name", "image_url", "categories", "tags"]
@@ -34,12 +35,12 @@ def classify_catalog_lines(lines: DataFrame) -> DataFrame:
 
 def parse_catalog(lines: DataFrame) -> DataFrame:
     """One product row per valid line; repeated lines and ids each keep their row."""
-    return classify_catalog_lines(lines).where(F.col("reason").isNull()).select(*PRODUCT_COLUMNS)
+    return select_where(classify_catalog_lines(lines), F.col("reason").isNull(), PRODUCT_COLUMNS)
 
 
 def catalog_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot become a product: ``value`` unchanged and ``reason`` ('fields' or 'id')."""
-    return classify_catalog_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason")
+    return select_where(classify_catalog_lines(lines), F.col("reason").isNotNull(), ["value", "reason"])
 
 
 def catalog_ids(lines: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.rows import select_where
 from ratewise.functions.text import (field, finite_double_or_null, int32_or_null,
                                      split_keep_empty, strip_c0)
 
@@ -47,9 +48,9 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Typed ratings of the valid lines; repeated lines each give a row."""
-    return classify_rating_lines(lines).where(F.col("reason").isNull()).select(*RATING_COLUMNS)
+    return select_where(classify_rating_lines(lines), F.col("reason").isNull(), RATING_COLUMNS)
 
 
 def rating_line_quarantine(lines: DataFrame) -> DataFrame:
     """Invalid lines, unchanged, with the reason they were set aside."""
-    return classify_rating_lines(lines).where(F.col("reason").isNotNull()).select("value", "reason")
+    return select_where(classify_rating_lines(lines), F.col("reason").isNotNull(), ["value", "reason"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewise.functions.rows import select_where
 from ratewise.functions.text import rating_payload, split_keep_empty
 from ratewise.sources.rating_lines import RATING_COLUMNS, first_failure, typed_fields
 
@@ -19,9 +20,8 @@ EVENT_KEY = ["user_id", "product_id", "score", "ts"]
 
 def extract_rating_payloads(log: DataFrame) -> DataFrame:
     """``seq, payload`` of records whose marker is followed by some text; not parsed."""
-    payload = rating_payload("value")
-    return (log.select("seq", payload.alias("payload"))
-            .where(F.col("payload").isNotNull() & (F.col("payload") != "")))
+    marked = log.select("seq", rating_payload("value").alias("payload"))
+    return select_where(marked, F.col("payload").isNotNull() & (F.col("payload") != ""), ["seq", "payload"])
 
 
 def classify_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -39,14 +39,12 @@ def classify_payloads(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def parse_rating_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``seq`` and the typed event of every record with a valid payload; redeliveries kept."""
-    return (classify_payloads(log, keep).where(F.col("reason").isNull())
-            .select("seq", *keep, *RATING_COLUMNS))
+    return select_where(classify_payloads(log, keep), F.col("reason").isNull(), ["seq", *keep, *RATING_COLUMNS])
 
 
 def payload_quarantine(log: DataFrame) -> DataFrame:
     """Marked records without a usable rating: ``seq, payload, reason``."""
-    return (classify_payloads(log).where(F.col("reason").isNotNull())
-            .select("seq", "payload", "reason"))
+    return select_where(classify_payloads(log), F.col("reason").isNotNull(), ["seq", "payload", "reason"])
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
