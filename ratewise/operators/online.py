@@ -50,6 +50,11 @@ def _newest_first() -> list[F.Column]:
 
 # --- histories ---------------------------------------------------------------------------
 
+def newest_stored(store: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
+    """Each user's ``n`` newest stored rows (``user_id, product_id, score, ts``)."""
+    return top_n_by_key(store.select(*EVENT), ["user_id"], _newest_first(), n, "_pos").drop("_pos")
+
+
 def recent_ratings(store: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
     """Each user's ``n`` newest stored ratings, repeats included: ``user_id, position, product_id, score``."""
     ranked = top_n_by_key(store.select(*EVENT), ["user_id"], _newest_first(), n, "position")
@@ -234,16 +239,20 @@ def event_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
     return recommendation_lists(events, scores)
 
 
-def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame) -> DataFrame:
+def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
+                           rated: DataFrame | None = None) -> DataFrame:
     """Each user's list from their latest event: ``user_id, recs``.
 
     The latest event sees every event of its user, so its history is the user's
     newest entries overall and its rated set is everything the user rated; no
-    sliding window is needed.
+    sliding window is needed.  ``store`` may be the full store or just each
+    user's 21 newest stored ratings; ``rated`` (``user_id, product_id``) then
+    supplies the stored rated products.
     """
     latest = latest_events(events)
     hist = latest_histories(store, events)
-    unrated = exclude_rated(event_neighbours(latest, edges), store, events, all_events_seen=True)
+    rated = rated if rated is not None else store
+    unrated = exclude_rated(event_neighbours(latest, edges), rated, events, all_events_seen=True)
     evidence = candidate_evidence(top_candidates(unrated), hist, edges)
     lists = recommendation_lists(latest, score_candidates(evidence))
     return lists.select("user_id", "recs")
