@@ -202,6 +202,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--seed", type=int, default=0)
     p = sub.add_parser("tune_als"); p.add_argument("--ratings"); p.add_argument("--out")
     p.add_argument("--seed", type=int, default=0)
+    for name in ("log_filter_stream", "rating_event_stream", "online_recommendations_stream",
+                 "rating_counts_stream"):
+        p = sub.add_parser(name)
+        p.add_argument("--source", help="log folder, or topic with --source-format kafka")
+        p.add_argument("--source-format", default="parquet")
+        p.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
+        p.add_argument("--root", help="folder for the sink tables, state and checkpoint")
+        p.add_argument("--available-now", action="store_true",
+                       help="process what is available, then stop (default: a micro-batch every 2 seconds)")
+        if name == "log_filter_stream":
+            p.add_argument("--sink", help="output folder, or topic with --sink-format kafka")
+            p.add_argument("--sink-format", default="parquet")
+        if name == "online_recommendations_stream":
+            p.add_argument("--ratings"); p.add_argument("--product-recs")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -219,6 +233,30 @@ def main(argv: list[str] | None = None) -> None:
         offline_recommendations(spark, args.ratings, args.out, args.seed)
     elif args.job == "tune_als":
         tune_als(spark, args.ratings, args.out, args.seed).show()
+    else:
+        run_stream(spark, args)
+
+
+def run_stream(spark: SparkSession, args) -> None:
+    """Start one of the log streams from parsed command-line arguments and wait for it."""
+    from ratewise.streaming import log_stream, online_stream
+
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": "2 seconds"}
+    options = dict(o.split("=", 1) for o in args.source_option)
+    common = dict(source_format=args.source_format, source_options=options, trigger=trigger)
+    if args.job == "log_filter_stream":
+        query = log_stream.log_filter_stream(spark, args.source, args.sink, f"{args.root}/checkpoint",
+                                             sink_format=args.sink_format, **common)
+    elif args.job == "rating_event_stream":
+        query = log_stream.rating_event_stream(spark, args.source, f"{args.root}/events", f"{args.root}/rejects",
+                                               f"{args.root}/checkpoint", **common)
+    elif args.job == "online_recommendations_stream":
+        _, query = online_stream.online_recommendations_stream(
+            spark, args.source, _read_ratings(spark, args.ratings), spark.read.parquet(args.product_recs),
+            args.root, **common)
+    else:
+        query = online_stream.rating_counts_stream(spark, args.source, args.root, **common)
+    query.awaitTermination()
 
 
 if __name__ == "__main__":
