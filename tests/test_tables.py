@@ -61,3 +61,35 @@ def test_publish_dataset_clusters_keys(spark, small_dir, tmp_dir):
     assert all(a.hi <= b.lo for a, b in zip(per_file, per_file[1:]))
     summary = {r.table: r.rows for r in jobs.published_summary(spark, tmp_dir).collect()}
     assert summary["products"] > 0 and summary["ratings"] > 0
+
+
+def test_load_products_writes_products_and_quarantine(spark, small_dir, tmp_dir):
+    from ratewise.sources import catalog
+    path = os.path.join(small_dir, "catalog_lines.parquet")
+    jobs.load_products(spark, path, tmp_dir)
+    lines = spark.read.parquet(path)
+    products = tables.read_current(spark, f"{tmp_dir}/products", schema=tables.PRODUCT_SCHEMA)
+    rejected = tables.read_current(spark, f"{tmp_dir}/catalog_quarantine")
+    assert products.count() == catalog.parse_catalog(lines).count()
+    assert products.count() + rejected.count() == lines.count()
+
+
+def test_rating_statistics_tables(spark, small_dir, tmp_dir):
+    from ratewise.operators import stats
+    path = os.path.join(small_dir, "product_ratings.parquet")
+    jobs.rating_statistics(spark, path, tmp_dir)
+    counts = {r.product_id: r.value for r in tables.read_current(spark, f"{tmp_dir}/rating_counts").collect()}
+    want = {r.product_id: r.rating_count for r in stats.rating_counts(spark.read.parquet(path)).collect()}
+    assert counts == want
+    monthly = tables.read_current(spark, f"{tmp_dir}/monthly_rating_counts")
+    assert monthly.agg(F.sum("value")).first()[0] == spark.read.parquet(path).count()
+
+
+def test_sql_over_rating_views(spark, small_dir):
+    from ratewise.operators import stats
+    from ratewise.operators.views import MONTHLY_COUNTS_SQL, register_rating_views
+    ratings = spark.read.parquet(os.path.join(small_dir, "product_ratings.parquet"))
+    register_rating_views(spark, ratings)
+    assert spark.sql("SELECT count(*) FROM ratings").first()[0] == ratings.count()
+    got = [tuple(r) for r in spark.sql(MONTHLY_COUNTS_SQL).collect()]
+    assert got == [tuple(r) for r in stats.monthly_rating_counts(ratings).collect()]
