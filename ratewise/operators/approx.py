@@ -59,8 +59,12 @@ def approx_top_products(ratings: DataFrame, support: float = 0.01, k: int = 1000
     product at ``support`` is kept, none below ``support / 2`` is, and counts are
     off by at most ``N / (2 (k + 1))``.
     """
+    from ratewise.session import work_root
+    work_root(ratings.sparkSession)
+    # The summaries (at most k + 1 rows per task) are checkpointed, so the ratings are
+    # read once although both the counts and N are taken from them.
     summaries = ratings.select("product_id").mapInPandas(
-        _misra_gries(k), "product_id long, counter long")
+        _misra_gries(k), "product_id long, counter long").checkpoint()
     merged = summaries.groupBy("product_id").agg(F.sum("counter").alias("c"))
     # N arrives as a scalar subquery over the summaries' row-count entries.
     n = merged.where(F.col("product_id").isNull()).select(F.sum("c")).scalar()
