@@ -129,9 +129,11 @@ def user_rec_lists(flat_recs: DataFrame) -> DataFrame:
     return nest_recs(flat_recs, "user_id")
 
 
-def model_top_user_recs(model: ALSModel, ratings: DataFrame, k: int = USER_LIST_SIZE,
-                        **block_options) -> DataFrame:
-    """Top ``k`` positive predictions per rating user from a fitted model (flat form)."""
+def model_top_user_recs(model: ALSModel, k: int = USER_LIST_SIZE, **block_options) -> DataFrame:
+    """Top ``k`` positive predictions per user of a fitted model (flat form).
+
+    The model's users and products are exactly the rating users and rated products.
+    """
     items = product_factors(model).select(F.col("product_id").alias("id"), F.col("features").alias("vec"))
     users = user_factors(model).select(F.col("user_id").alias("id"), F.col("features").alias("vec"))
     top = blocked_top_k(users, items, k, min_score=0.0, **block_options)

@@ -168,7 +168,7 @@ def offline_recommendations(spark: SparkSession, ratings_path: str, out_dir: str
     """Fit ALS once; write top-20 user lists and similar-product lists from the same model."""
     ratings = _read_ratings(spark, ratings_path)
     model = factors.train_als(ratings, seed=seed)
-    user_lists = factors.user_rec_lists(factors.model_top_user_recs(model, ratings))
+    user_lists = factors.user_rec_lists(factors.model_top_user_recs(model))
     edges = similarity.similar_products(factors.product_factors(model))
     product_lists = lists.nest_recs(edges, "product_id", item="similar_id", score="similarity")
     tables.write_table(user_lists, f"{out_dir}/user_recs")

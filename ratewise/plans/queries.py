@@ -9,7 +9,6 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewise.operators import approx, evaluation, factors, lists, online, similarity, stats
 from ratewise.session import new_work_dir, work_root

@@ -1,7 +1,6 @@
 """The online score on a hand-worked case; all ratings and similarities are made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratewise.operators import online
 
