@@ -411,6 +411,7 @@ def upsert_user_recs(spark, d):
     recs_table, q = online_stream.upsert_user_recs_stream(spark, _log_source(d), table(spark, d, "product_recs"),
                                                           root)
     q.awaitTermination()
+    recs_table.compact()
     return recs_table.read()
 
 

@@ -97,3 +97,17 @@ def test_upsert_keeps_latest_by_event_order(spark, small_dir, log_files, tmp_dir
     want = {r.user_id: [tuple(x) for x in (r.recs or [])] for r in latest.collect()}
     got = {r.user_id: [tuple(x) for x in r.recs] for r in table.read().collect()}
     assert got == want
+
+
+def test_user_recs_table_compaction_keeps_latest(spark, tmp_dir):
+    # Made-up updates: user 1's later event arrives first, user 2 gets an empty list last.
+    table = online_stream.UserRecsTable(spark, tmp_dir)
+    schema = "user_id long, ts long, product_id long, score double, recs array<struct<product_id:long,score:double>>"
+    table.upsert(spark.createDataFrame([(1, 50, 7, 4.0, [(9, 0.9)]), (2, 10, 3, 2.0, [(4, 0.7)])], schema), 0)
+    table.upsert(spark.createDataFrame([(1, 40, 8, 5.0, [(5, 0.8)])], schema), 1)
+    table.compact()
+    table.upsert(spark.createDataFrame([(2, 20, 3, 1.0, [])], schema), 2)
+    got = {r.user_id: [tuple(x) for x in r.recs] for r in table.read().collect()}
+    assert got == {1: [(9, 0.9)], 2: []}
+    table.compact()
+    assert {r.user_id: [tuple(x) for x in r.recs] for r in table.read().collect()} == got
