@@ -239,6 +239,22 @@ def event_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
     return recommendation_lists(events, scores)
 
 
+def recommend_latest(latest: DataFrame, history: DataFrame, rated: DataFrame, edges: DataFrame) -> DataFrame:
+    """Lists for given trigger events from prepared per-user state: ``user_id, recs``.
+
+    ``latest`` holds one event per user; ``history`` the user's newest entries as
+    ``user_id, position, product_id, score``; ``rated`` every ``(user_id,
+    product_id)`` the user has rated, stored or streamed.
+    """
+    arrays = history.groupBy("user_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "product_id", "score"))).alias("history"))
+    triggers = latest.select(*EVENT).join(arrays, "user_id")
+    seen = rated.select("user_id", F.col("product_id").alias("similar_id")).distinct()
+    unrated = event_neighbours(latest, edges).join(seen, ["user_id", "similar_id"], "left_anti")
+    evidence = candidate_evidence(top_candidates(unrated), triggers, edges)
+    return recommendation_lists(latest, score_candidates(evidence)).select("user_id", "recs")
+
+
 def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
                            rated: DataFrame | None = None) -> DataFrame:
     """Each user's list from their latest event: ``user_id, recs``.
@@ -249,13 +265,9 @@ def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame
     user's 21 newest stored ratings; ``rated`` (``user_id, product_id``) then
     supplies the stored rated products.
     """
-    latest = latest_events(events)
-    hist = latest_histories(store, events)
-    rated = rated if rated is not None else store
-    unrated = exclude_rated(event_neighbours(latest, edges), rated, events, all_events_seen=True)
-    evidence = candidate_evidence(top_candidates(unrated), hist, edges)
-    lists = recommendation_lists(latest, score_candidates(evidence))
-    return lists.select("user_id", "recs")
+    stored = (rated if rated is not None else store).select("user_id", "product_id")
+    all_rated = stored.unionByName(events.select("user_id", "product_id"))
+    return recommend_latest(latest_events(events), current_history(store, events), all_rated, edges)
 
 
 def flat_lists(lists: DataFrame, key: str = "user_id") -> DataFrame:
