@@ -54,15 +54,18 @@ def test_rating_event_stream_sets_rejects_aside(spark, small_dir, log_files, tmp
     assert rejects.count() == rating_log.payload_quarantine(log).count()
 
 
-def test_online_stream_equals_batch_across_restart(spark, small_dir, log_files, tmp_dir):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_online_stream_equals_batch_across_restart(spark, small_dir, log_files, tmp_dir, compact_every):
     store = spark.read.parquet(os.path.join(small_dir, "product_ratings.parquet"))
     recs = spark.read.parquet(os.path.join(small_dir, "product_recs.parquet"))
     src, root = f"{tmp_dir}/src", f"{tmp_dir}/state"
     _feed(spark, log_files, ["a", "d"], src)
-    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1)
+    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1,
+                                                         compact_every=compact_every)
     q.awaitTermination()
     _feed(spark, log_files, ["b", "c"], src)
-    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1)
+    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1,
+                                                         compact_every=compact_every)
     q.awaitTermination()
     events = rating_log.distinct_events(spark.read.parquet(os.path.join(small_dir, "rating_log.parquet")))
     want = online.latest_recommendations(events, store, lists.flatten_recs(recs))
