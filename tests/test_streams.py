@@ -114,3 +114,15 @@ def test_user_recs_table_compaction_keeps_latest(spark, tmp_dir):
     assert got == {1: [(9, 0.9)], 2: []}
     table.compact()
     assert {r.user_id: [tuple(x) for x in r.recs] for r in table.read().collect()} == got
+
+
+def test_write_message_stream_restart_loses_and_repeats_nothing(spark, small_dir, log_files, tmp_dir):
+    src = f"{tmp_dir}/src"
+    for names in (["b", "a"], ["d", "c"]):
+        _feed(spark, log_files, names, src)
+        log = log_stream.read_message_stream(spark, src + "/*", max_files_per_trigger=1)
+        log_stream.write_message_stream(log, f"{tmp_dir}/out", f"{tmp_dir}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_dir}/out").collect())
+    log = spark.read.parquet(os.path.join(small_dir, "rating_log.parquet"))
+    want = sorted(tuple(r) for r in log.select("seq", F.lit("logProcessor").alias("key"), "value").collect())
+    assert got == want
