@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ratewise.llm.storage import saved
 from ratewise.llm.text_buffer import join_texts, mix, ranges, slices, span_hasher
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 SEED_BYTES = 64
 #: Keys of stretches are told apart from those of anchors.
 STRETCH = np.uint64(0x5851F42D4C957F2D)
@@ -158,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, key: str = "doc
     if length < 2 * SEED_BYTES:
         raise ValueError(f"passages of at least {2 * SEED_BYTES} bytes are needed")
     blocks = saved(text_blocks(docs, key, text), "text_blocks")
-    buckets = max(16, blocks.count() // 2)
+    buckets = max(16, blocks.count() // 8)
 
     def send_stretches(block: pa.Scalar, data: pa.Scalar) -> Iterator[pa.RecordBatch]:
         _, _, seed, whole = stretches(*join_texts(_texts(data)), length)

@@ -20,7 +20,7 @@ def join_texts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"\n".join([*texts, b""]), np.uint8), offsets
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, list[str]]]:
+def slices(texts: pa.Array, most_bytes: int = 2 << 20) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of about ``most_bytes`` together, null as empty, with the row of the first."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
