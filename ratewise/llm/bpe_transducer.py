@@ -20,15 +20,16 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
+from tokenizers import Tokenizer
 
 from ratewise.llm.text_buffer import DIGIT, SPACE, byte_classes, join_texts
 
-CHUNK_BYTES = 768
+CHUNK_BYTES = 384
 #: Longer words take their steps alone; otherwise each would lengthen the steps of all chunks.
-LONG_WORD = 512
+LONG_WORD = 256
 #: A transition is numbered by its column (a byte, plus 256 if it ends a word) and its state. Columns
 #: that no text uses take no memory. When all states are taken, the tables are dropped and built anew.
 STATE_BITS = 18
@@ -54,14 +55,12 @@ class WordTransducer:
     """Counts and ids of the tokens of whole texts, as the tokenizer library gives them."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         model = spec["model"]
         if model["type"] != "BPE" or model.get("end_of_word_suffix") != "</w>":
             raise ValueError("a BPE vocabulary with the end-of-word suffix </w> is needed")
-        self.library = Tokenizer.from_file(path)
+        self.path = path
         self.specials = [t["content"].lower().encode() for t in spec["added_tokens"]]
         vocab, value = model["vocab"], {c: b for b, c in enumerate(_byte_names())}
         self.merges = {}
@@ -80,9 +79,14 @@ class WordTransducer:
         self.fits: dict[tuple[int, int], bool] = {}
         self._clear()
 
+    @cached_property
+    def library(self) -> Tokenizer:
+        """The tokenizer library, loaded when a text needs it."""
+        return Tokenizer.from_file(self.path)
+
     def _clear(self) -> None:
         self.memory, self.states = [()], {}
-        self.next, self.emitted, self.token = (np.zeros(2 * LAST << STATE_BITS, t) for t in (np.int32, np.int8, np.int32))
+        self.next, self.emitted, self.token = (np.zeros(2 * LAST << STATE_BITS, t) for t in (np.int32, np.int8, np.min_scalar_type(len(self.lengths))))
         self._state((b"", (NONE,), (0,)))
         self.next[BLANK << STATE_BITS:(BLANK + 1) << STATE_BITS] = START
         self.next[(LAST + np.arange(LAST)) << STATE_BITS] = START  # after a missing transition, go on with the next word

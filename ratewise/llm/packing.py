@@ -27,7 +27,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = load_transducer(tokenizer)
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), 1 << 20):
                 rows, starts, lengths, totals, ids = [], [], [], [], []
                 for i, found in enumerate(transducer.encode(texts), first):
                     raw = np.append(found, end_id).astype("<u4").tobytes()

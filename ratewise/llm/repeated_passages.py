@@ -27,7 +27,7 @@ from ratewise.llm.storage import saved
 from ratewise.llm.text_buffer import join_texts, mix, ranges, slices, span_hasher
 
 BLOCK_BYTES = 2 << 20
-SEED_BYTES = 64
+SEED_BYTES = 100
 #: Keys of stretches are told apart from those of anchors.
 STRETCH = np.uint64(0x5851F42D4C957F2D)
 
@@ -155,8 +155,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, key: str = "doc
     and ``n_spans``, the number of maximal removed runs. All occurrences go, the first one too, and passages are judged on the
     text as it came. Null counts as empty. Rows with equal or null keys are texts of their own; other columns are left out.
     """
-    if length < 2 * SEED_BYTES:
-        raise ValueError(f"passages of at least {2 * SEED_BYTES} bytes are needed")
+    if length <= SEED_BYTES:
+        raise ValueError(f"passages of more than {SEED_BYTES} bytes are needed")
     blocks = saved(text_blocks(docs, key, text), "text_blocks")
     buckets = max(16, blocks.count() // 8)
 
@@ -166,16 +166,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, key: str = "doc
             yield _send(block.as_py(), np.concatenate([seed, whole]), buckets)
 
     def sort_out(block: pa.Scalar, data: pa.Scalar, repeated: pa.Scalar) -> Iterator[pa.RecordBatch]:
-        first, last, seed, whole = stretches(*join_texts(_texts(data)), length)
+        buffer, offsets = join_texts(_texts(data))
+        first, last, seed, whole = stretches(buffer, offsets, length)
         anchors, copies = _total(seed, repeated), _total(whole, repeated)
         entire, edge = copies > 1, (anchors > 1) & (anchors != copies)  # both, if some occurrences of the anchor differ
+        surroundings = buffer[ranges(first[edge], last[edge] - first[edge] + length)].tobytes()
         yield pa.RecordBatch.from_arrays(
-            [pa.array([block.as_py()]), *(pa.array([np.stack([first[x], last[x]]).tobytes()], pa.binary()) for x in (entire, edge))], ["block", "entire", "edge"])
+            [pa.array([block.as_py()]), *(pa.array([np.stack([first[x], last[x]]).tobytes()], pa.binary()) for x in (entire, edge)),
+             pa.array([surroundings], pa.binary())], ["block", "entire", "edge", "surroundings"])
 
-    def send_windows(block: pa.Scalar, data: pa.Scalar, edge: pa.Scalar) -> Iterator[pa.RecordBatch]:
-        starts = _windows(edge)
-        if len(starts):
-            yield _send(block.as_py(), span_hasher(join_texts(_texts(data))[0])(starts, starts + length), buckets)
+    def send_windows(block: pa.Scalar, edge: pa.Scalar, surroundings: pa.Scalar) -> Iterator[pa.RecordBatch]:
+        first, last = np.frombuffer(edge.as_buffer(), np.int64).reshape(2, -1)
+        if len(first):
+            sizes = last - first + length
+            starts = ranges(np.cumsum(sizes) - sizes, last - first + 1)
+            yield _send(block.as_py(), span_hasher(np.frombuffer(surroundings.as_buffer(), np.uint8))(starts, starts + length), buckets)
 
     def cut(block: pa.Scalar, keys: pa.Scalar, data: pa.Scalar, entire: pa.Scalar, edge: pa.Scalar, repeated: pa.Scalar) -> Iterator[pa.RecordBatch]:
         buffer, offsets = join_texts(_texts(data))
@@ -199,11 +204,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200, key: str = "doc
     messages = "bucket int, block long, found binary, times binary"
     texts = blocks.select("block", "data")
     found = _repeated(_each_row(send_stretches, messages)(texts))
-    runs = saved(_each_row(sort_out, "block long, entire binary, edge binary")(texts.join(found, "block")), "repeated_runs")
-    found = _repeated(_each_row(send_windows, messages)(texts.join(runs.select("block", "edge"), "block")))
+    runs = saved(_each_row(sort_out, "block long, entire binary, edge binary, surroundings binary")(texts.join(found, "block")), "repeated_runs")
+    found = _repeated(_each_row(send_windows, messages)(runs.select("block", "edge", "surroundings")))
     kind = docs.schema[key].dataType.simpleString()
     return _each_row(cut, f"`{key}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long")(
-        blocks.join(runs, "block", "left").join(found, "block", "left"))
+        blocks.join(runs.drop("surroundings"), "block", "left").join(found, "block", "left"))
 
 
 def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

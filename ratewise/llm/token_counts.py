@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         transducer = load_transducer(tokenizer)
         for batch in batches:
             texts = batch.column(1)
-            tokens = [transducer.count(part) for _, part in slices(texts)]
+            tokens = [transducer.count(part) for _, part in slices(texts, 1 << 20)]
             sizes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), sizes, pa.array(np.concatenate([np.zeros(0, np.int64), *tokens]))],

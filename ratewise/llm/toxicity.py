@@ -39,13 +39,14 @@ class Ftrl:
     """Follow-the-regularised-leader with a learning rate per coordinate and L1 and L2 penalties."""
 
     def __init__(self, size: int, alpha: float = 0.3, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0):
-        self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
+        self.alpha, self.beta, self.l2 = alpha, beta, l2
         self.z, self.n = np.zeros(size + 1), np.zeros(size + 1)  # the last coordinate is the intercept
+        self.l1 = np.append(np.full(size, l1), 0.0)
 
     def weights(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A weight stays zero until the evidence for it exceeds the L1 penalty."""
-        z = self.z[at]
-        return np.where(np.abs(z) <= self.l1, 0.0, (np.sign(z) * self.l1 - z) / ((self.beta + np.sqrt(self.n[at])) / self.alpha + self.l2))
+        z, l1 = self.z[at], self.l1[at]
+        return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((self.beta + np.sqrt(self.n[at])) / self.alpha + self.l2))
 
     def learn(self, features: np.ndarray, label: int) -> None:
         at = np.append(features, len(self.z) - 1)
@@ -62,7 +63,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 300
 
     The texts are those with the smallest hashes of their keys, outside the held-out fold.
     They are turned to features on the executors; the driver gets the distinct features of each.
-    Without any labelled row all weights are zero.
+    Without any labelled row no text counts as toxic.
     """
     usable = labels.where(~held_out(key) & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("_label"))
     picked = [usable.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(rows_per_class) for value in (0, 1)]
@@ -82,6 +83,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 300
 
     seen = sample.mapInArrow(features, "label int, order long, features binary").toPandas().sort_values("order")
     model = Ftrl(1 << FEATURE_BITS)
+    if not len(seen):
+        return np.append(np.zeros(1 << FEATURE_BITS), -1.0)
     for _ in range(epochs):
         for value, found in zip(seen["label"], seen["features"]):
             model.learn(np.frombuffer(found, "<i4"), value)
