@@ -1,26 +1,22 @@
 """Approximate statistics with bounded memory per group.
 
-* Distinct raters use Spark's HyperLogLog++ (``approx_count_distinct``).
+* Distinct raters use Spark's HyperLogLog sketches, which start small.
 * Score quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   which return values that occur in the data.
-* Heavy products use mergeable Misra-Gries summaries: every task keeps at most
-  ``k`` counters whatever its input, summaries are summed per product, and each
-  count is an underestimate by at most ``N / (k + 1)``.
+* Heavy products use Spark's frequent-items sketches (``approx_top_k``), which keep
+  a fixed number of counters per task whatever its input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per product (relative standard deviation ``rsd``)."""
-    return ratings.groupBy("product_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("raters"))
+def approx_distinct_raters(ratings: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Estimated distinct users per product, off by about 0.8% with the default sketch size."""
+    sketch = F.hll_sketch_agg("user_id", log_registers)
+    return ratings.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("raters"))
 
 
 def approx_score_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -30,45 +26,14 @@ def approx_score_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFra
             .select("product_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
 
 
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        n = 0
-        for batch in batches:
-            n += len(batch)
-            counters = counters.add(batch["product_id"].value_counts(), fill_value=0)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest counter and keep the positive ones.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({
-            "product_id": pd.array(list(counters.index) + [None], dtype="Int64"),
-            "counter": pd.array(list(counters.astype("int64")) + [n], dtype="int64"),
-        })
-    return summarise
-
-
-def approx_top_products(ratings: DataFrame, support: float = 0.01, k: int = 1000) -> DataFrame:
-    """Products with at least ``support`` of all ratings, with approximate counts.
+def approx_top_products(ratings: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Products with at least ``support`` of all ratings, with approximate counts, from one pass.
 
-    One pass over the ratings: each task summarises its rows in at most ``k``
-    counters, so memory is bounded by ``k`` no matter how the rows are spread.
-    A product's summed counter ``c`` satisfies ``true - N/(k+1) <= c <= true``.
-    Reported counts add half that slack, and products are kept when their
-    midpoint estimate reaches ``0.75 * support * N``: with the default ``k`` every
-    product at ``support`` is kept, none below ``support / 2`` is, and counts are
-    off by at most ``N / (2 (k + 1))``.
+    Every task counts at most ``tracked`` products, so estimates are off by a small multiple of
+    all ratings / ``tracked``. Products are kept from three quarters of ``support`` on, so that none at
+    ``support`` is lost and none below half of it appears.
     """
-    from ratewise.session import work_root
-    work_root(ratings.sparkSession)
-    # The summaries (at most k + 1 rows per task) are checkpointed, so the ratings are
-    # read once although both the counts and N are taken from them.
-    summaries = ratings.select("product_id").mapInPandas(
-        _misra_gries(k), "product_id long, counter long").checkpoint()
-    merged = summaries.groupBy("product_id").agg(F.sum("counter").alias("c"))
-    # N arrives as a scalar subquery over the summaries' row-count entries.
-    n = merged.where(F.col("product_id").isNull()).select(F.sum("c")).scalar()
-    estimate = F.col("c") + n / F.lit(2 * (k + 1))
-    return (merged.where(F.col("product_id").isNotNull())
-            .where(estimate >= F.lit(0.75 * support) * n)
-            .select("product_id", estimate.cast("double").alias("rating_count")))
+    most = min(tracked, int(2 / support))
+    found = ratings.agg(F.expr(f"approx_top_k(product_id, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (found.select("n", F.explode("top").alias("t")).where(F.col("t.count") >= 0.75 * support * F.col("n"))
+            .select(F.col("t.item").alias("product_id"), F.col("t.count").cast("double").alias("rating_count")))

@@ -294,12 +294,19 @@ def merged_user_history(old_entries: DataFrame, events: DataFrame, n: int = HIST
     return ranked.select("user_id", "position", "product_id", "score")
 
 
+def plain_decimal(value: F.Column) -> F.Column:
+    """A double's shortest exact decimal, never in exponent form: ``4.0``, ``10000000.0``, ``0.0005``."""
+    text = value.cast("string")
+    spelled_out = F.regexp_replace(value.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(spelled_out, text)).otherwise(text)
+
+
 def history_list_rows(flat_history: DataFrame) -> DataFrame:
     """Render flat histories as key-value lists: ``list_key 'userId:<id>'``, ``entries 'product:score'``.
 
     Scores print in shortest round-trip form with at least one fractional digit (``4.0``, ``4.5``).
     """
-    entry = F.concat(F.col("product_id").cast("string"), F.lit(":"), F.col("score").cast("string"))
+    entry = F.concat(F.col("product_id").cast("string"), F.lit(":"), plain_decimal(F.col("score")))
     lists = flat_history.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("position", entry.alias("e")))).alias("_l"))
     return lists.select(F.concat(F.lit("userId:"), F.col("user_id").cast("string")).alias("list_key"),

@@ -1,4 +1,4 @@
-"""SQL access to the rating store through named temporary views."""
+"""SQL access to the rating store through temporary views."""
 
 from __future__ import annotations
 
@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewise.operators.stats import with_year_month
 
-#: Monthly ratings per product, newest month first, then most rated.
-MONTHLY_COUNTS_SQL = """
-SELECT product_id, count(*) AS rating_count, year_month
-FROM rating_of_month
-GROUP BY year_month, product_id
-ORDER BY year_month DESC NULLS LAST, rating_count DESC, product_id
+#: How active and how satisfied the shop's customers were in each month.
+MONTHLY_SATISFACTION_SQL = """
+SELECT year_month,
+       count(*) AS ratings,
+       count(DISTINCT user_id) AS users,
+       avg(CASE WHEN score >= 4 THEN 1.0D ELSE 0.0D END) AS liked_share
+FROM dated_ratings
+GROUP BY year_month
 """
 
 
-def register_rating_views(spark: SparkSession, ratings: DataFrame, tz: str = "UTC",
-                          ratings_view: str = "ratings", monthly_view: str = "rating_of_month") -> None:
-    """Expose ratings as ``ratings`` and, with ``year_month`` added, as ``rating_of_month``."""
-    ratings.createOrReplaceTempView(ratings_view)
-    with_year_month(ratings, tz).createOrReplaceTempView(monthly_view)
+def register_rating_views(spark: SparkSession, ratings: DataFrame, tz: str = "UTC") -> None:
+    """Expose the store as ``ratings``, and as ``dated_ratings`` with the calendar month ``year_month`` of each row."""
+    ratings.createOrReplaceTempView("ratings")
+    with_year_month(ratings, tz).createOrReplaceTempView("dated_ratings")

@@ -36,14 +36,21 @@ def load_products(spark: SparkSession, catalog_path: str, out_dir: str) -> None:
         classified.unpersist()
 
 
+def drop_name(lines: DataFrame, path: str) -> str:
+    """The file name and a checksum of the lines: two drops share it only if both are equal."""
+    count, total = lines.agg(F.count(F.lit(1)), F.sum(F.xxhash64("value").cast("decimal(38,0)"))).first()
+    return f"{os.path.basename(path.rstrip('/'))}-{count}-{int(total or 0) % (1 << 64):016x}"
+
+
 def load_ratings(spark: SparkSession, lines_path: str, store_dir: str, drop_id: str | None = None) -> None:
     """Add a drop's valid ratings to the store under ``drop=<id>``; invalid lines go to quarantine.
 
     The drop's partition is overwritten, never appended to, so loading the same
     drop again leaves the store unchanged.
     """
-    drop_id = drop_id or os.path.basename(lines_path.rstrip("/"))
-    classified = (rating_lines.classify_rating_lines(read_lines(spark, lines_path))
+    lines = read_lines(spark, lines_path)
+    drop_id = drop_id or drop_name(lines, lines_path)
+    classified = (rating_lines.classify_rating_lines(lines)
                   .withColumn("drop", F.lit(drop_id)).persist())
     try:
         for name, rows in (("ratings", classified.where(F.col("reason").isNull())
@@ -111,8 +118,7 @@ def _store_versions(spark: SparkSession, store_dir: str) -> list[str]:
 
 def read_rating_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Base rows plus every committed delta: ``user_id, product_id, score, ts, source``."""
-    base = spark.read.parquet(f"{store_dir}/base")
-    out = base
+    out = tables.read_current(spark, f"{store_dir}/base")
     for version in _store_versions(spark, store_dir):
         out = out.unionByName(spark.read.parquet(f"{version}/rows"))
     return out
@@ -127,10 +133,10 @@ def append_new_ratings(spark: SparkSession, ratings_path: str, lines_path: str,
     already in the ledger is skipped, log records at or below that ``seq`` are
     skipped, and an event already merged from the log is not added again.
     """
-    drop_id = drop_id or os.path.basename(lines_path.rstrip("/"))
-    if not tables.path_exists(spark, f"{store_dir}/base/_SUCCESS"):
-        (_read_ratings(spark, ratings_path).withColumn("source", F.lit("store"))
-         .write.mode("errorifexists").parquet(f"{store_dir}/base"))
+    lines = read_lines(spark, lines_path)
+    drop_id = drop_id or drop_name(lines, lines_path)
+    if tables.current_version_path(spark, f"{store_dir}/base") is None:
+        tables.write_table(_read_ratings(spark, ratings_path).withColumn("source", F.lit("store")), f"{store_dir}/base")
     versions = _store_versions(spark, store_dir)
     ledger = spark.read.parquet(f"{versions[-1]}/ledger").collect() if versions else []
     merged_drops = {r["drop_id"] for r in ledger if r["drop_id"] is not None}
@@ -138,7 +144,7 @@ def append_new_ratings(spark: SparkSession, ratings_path: str, lines_path: str,
 
     parts = []
     if drop_id not in merged_drops:
-        parts.append(rating_lines.parse_rating_lines(read_lines(spark, lines_path))
+        parts.append(rating_lines.parse_rating_lines(lines)
                      .withColumn("source", F.lit("lines")))
     log = spark.read.parquet(log_path)
     if last_seq is not None:
@@ -157,7 +163,7 @@ def append_new_ratings(spark: SparkSession, ratings_path: str, lines_path: str,
     for p in parts[1:]:
         rows = rows.unionByName(p)
     new_ledger = ([(d, None) for d in sorted(merged_drops | {drop_id})]
-                  + [(None, max(x for x in (last_seq, new_max_seq) if x is not None))])
+                  + [(None, max((x for x in (last_seq, new_max_seq) if x is not None), default=None))])
     ledger_df = spark.createDataFrame(new_ledger, "drop_id string, max_seq long")
     tables.write_version_set(spark, f"{store_dir}/deltas", {"rows": rows, "ledger": ledger_df})
 
@@ -214,6 +220,7 @@ def main(argv: list[str] | None = None) -> None:
         if name == "log_filter_stream":
             p.add_argument("--sink", help="output folder, or topic with --sink-format kafka")
             p.add_argument("--sink-format", default="parquet")
+            p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE")
         if name == "online_recommendations_stream":
             p.add_argument("--ratings"); p.add_argument("--product-recs")
     args = parser.parse_args(argv)
@@ -246,7 +253,8 @@ def run_stream(spark: SparkSession, args) -> None:
     common = dict(source_format=args.source_format, source_options=options, trigger=trigger)
     if args.job == "log_filter_stream":
         query = log_stream.log_filter_stream(spark, args.source, args.sink, f"{args.root}/checkpoint",
-                                             sink_format=args.sink_format, **common)
+                                             sink_format=args.sink_format,
+                                             sink_options=dict(o.split("=", 1) for o in args.sink_option), **common)
     elif args.job == "rating_event_stream":
         query = log_stream.rating_event_stream(spark, args.source, f"{args.root}/events", f"{args.root}/rejects",
                                                f"{args.root}/checkpoint", **common)

@@ -39,6 +39,13 @@ def _vectors(spark, d):
 
 # --- text inputs ---------------------------------------------------------------------------
 
+def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a result as the stored table of that name and read it back."""
+    target = f"{new_work_dir(spark, name)}/{name}"
+    tables.write_table(rows, target)
+    return tables.read_current(spark, target)
+
+
 def load_products(spark, d):
     return catalog.parse_catalog(table(spark, d, "catalog_lines"))
 
@@ -72,7 +79,7 @@ def parse_rating_events(spark, d):
 
 
 def payload_quarantine(spark, d):
-    return rating_log.payload_quarantine(table(spark, d, "rating_log"))
+    return _stored(spark, "payload_quarantine", rating_log.payload_quarantine(table(spark, d, "rating_log")))
 
 
 def parse_history_lists(spark, d):
@@ -106,9 +113,9 @@ def publish_dataset(spark, d):
 
 
 def sql_over_ratings(spark, d):
-    from ratewise.operators.views import register_rating_views, MONTHLY_COUNTS_SQL
+    from ratewise.operators.views import MONTHLY_SATISFACTION_SQL, register_rating_views
     register_rating_views(spark, _ratings(spark, d))
-    return spark.sql(MONTHLY_COUNTS_SQL)
+    return spark.sql(MONTHLY_SATISFACTION_SQL)
 
 
 def rating_statistics(spark, d):
@@ -119,7 +126,7 @@ def rating_statistics(spark, d):
 
 
 def ratings_dedup(spark, d):
-    return stats.ratings_dedup(_ratings(spark, d))
+    return _stored(spark, "ratings_dedup", stats.ratings_dedup(_ratings(spark, d)))
 
 
 def append_new_ratings(spark, d):
@@ -222,8 +229,8 @@ def approx_similar_products(spark, d):
 
 
 def product_rec_lists(spark, d):
-    return lists.nest_recs(similarity.similar_products(table(spark, d, "product_vectors")),
-                           "product_id", item="similar_id", score="similarity")
+    return _stored(spark, "product_rec_lists", lists.nest_recs(similarity.similar_products(table(spark, d, "product_vectors")),
+                           "product_id", item="similar_id", score="similarity"))
 
 
 def user_product_pairs(spark, d):
@@ -248,7 +255,7 @@ def user_recs_unrated(spark, d):
 
 
 def user_rec_lists(spark, d):
-    return factors.user_rec_lists(factors.top_user_recs(_ratings(spark, d), *_vectors(spark, d)))
+    return _stored(spark, "user_rec_lists", factors.user_rec_lists(factors.top_user_recs(_ratings(spark, d), *_vectors(spark, d))))
 
 
 def prediction_errors(spark, d):
@@ -342,7 +349,7 @@ def merged_user_history(spark, d):
 
 
 def export_history_lists(spark, d):
-    return online.history_list_rows(online.current_history(_ratings(spark, d), _events(spark, d)))
+    return _stored(spark, "export_history_lists", online.history_list_rows(online.current_history(_ratings(spark, d), _events(spark, d))))
 
 
 # --- streams ---------------------------------------------------------------------------------------------
@@ -420,3 +427,23 @@ def rating_counts_stream(spark, d):
     root = new_work_dir(spark, "rating_counts_stream")
     online_stream.rating_counts_stream(spark, _log_source(d), root).awaitTermination()
     return online_stream.read_rating_counts(spark, root, _ratings(spark, d))
+
+
+def stream_rejects(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "stream_rejects")
+    recommender, q = online_stream.online_recommendations_stream(
+        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root, with_recommendations=False)
+    q.awaitTermination()
+    return recommender.rejects()
+
+
+def user_recs_snapshot(spark, d):
+    from ratewise.streaming import online_stream
+    root = new_work_dir(spark, "user_recs_snapshot")
+    # The log in several files, so that the stream has several batches to fold into the snapshot.
+    table(spark, d, "rating_log").repartitionByRange(3, "seq").write.parquet(f"{root}/log")
+    recommender, q = online_stream.online_recommendations_stream(
+        spark, f"{root}/log", _ratings(spark, d), table(spark, d, "product_recs"), root, max_files_per_trigger=1)
+    q.awaitTermination()
+    return recommender.snapshot_recs()

@@ -45,10 +45,10 @@ def test_top_products_bounds(ratings):
 
 
 def test_top_products_with_tiny_summaries(spark):
-    # Made-up skewed stream: product 1 dominates, many singletons; k=3 forces summary pruning.
+    # Made-up skewed stream: product 1 dominates, many singletons; 100 counters force pruning.
     rows = [(1,)] * 400 + [(2,)] * 150 + [(i,) for i in range(100, 550)]
     df = spark.createDataFrame(rows, "product_id long").repartition(5)
-    got = {r.product_id: r.rating_count for r in approx.approx_top_products(df, support=0.1, k=20).collect()}
+    got = {r.product_id: r.rating_count for r in approx.approx_top_products(df, support=0.1, tracked=100).collect()}
     n = len(rows)
     assert 1 in got and 2 in got
     assert abs(got[1] - 400) <= n / 21 and abs(got[2] - 150) <= n / 21

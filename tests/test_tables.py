@@ -86,10 +86,28 @@ def test_rating_statistics_tables(spark, small_dir, tmp_dir):
 
 
 def test_sql_over_rating_views(spark, small_dir):
-    from ratewise.operators import stats
-    from ratewise.operators.views import MONTHLY_COUNTS_SQL, register_rating_views
-    ratings = spark.read.parquet(os.path.join(small_dir, "product_ratings.parquet"))
+    from ratewise.operators.views import MONTHLY_SATISFACTION_SQL, register_rating_views
+    ratings = spark.createDataFrame([(1, 7, 5.0, 1577836800), (1, 8, 4.0, 1577836801), (2, 7, 1.5, 1577836802),
+                                     (2, 7, 3.0, 1580515200)], "user_id long, product_id long, score double, ts long")
     register_rating_views(spark, ratings)
-    assert spark.sql("SELECT count(*) FROM ratings").first()[0] == ratings.count()
-    got = [tuple(r) for r in spark.sql(MONTHLY_COUNTS_SQL).collect()]
-    assert got == [tuple(r) for r in stats.monthly_rating_counts(ratings).collect()]
+    assert spark.sql("SELECT count(*) FROM ratings").first()[0] == 4
+    got = sorted(tuple(r) for r in spark.sql(MONTHLY_SATISFACTION_SQL).collect())
+    assert got == [(202001, 3, 2, 2 / 3), (202002, 1, 1, 0.0)]
+
+
+def test_drops_with_one_file_name_both_arrive(spark, tmp_dir):
+    # Rating lines made up for the test.
+    for folder, lines in (("d1", "1,10,4.0,1609459200\n2,10,3.0,1609459201"), ("d2", "3,11,5.0,1609459202")):
+        os.makedirs(os.path.join(tmp_dir, folder))
+        with open(os.path.join(tmp_dir, folder, "ratings.csv"), "w") as f:
+            f.write(lines)
+    empty = spark.createDataFrame([], "user_id long, product_id long, score double, ts long")
+    empty.write.parquet(f"{tmp_dir}/none")
+    spark.createDataFrame([], "seq long, arrived_at timestamp, value string").write.parquet(f"{tmp_dir}/log")
+    os.makedirs(f"{tmp_dir}/merged/base/unfinished")  # what a killed first merge leaves
+    for folder in ("d1", "d2", "d1", "d2"):
+        drop = f"{tmp_dir}/{folder}/ratings.csv"
+        jobs.load_ratings(spark, drop, f"{tmp_dir}/store")
+        jobs.append_new_ratings(spark, f"{tmp_dir}/none", drop, f"{tmp_dir}/log", f"{tmp_dir}/merged")
+    for found in (spark.read.parquet(f"{tmp_dir}/store/ratings"), jobs.read_rating_store(spark, f"{tmp_dir}/merged")):
+        assert sorted(r["user_id"] for r in found.collect()) == [1, 2, 3]
