@@ -52,16 +52,21 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-@lru_cache(4)
-def _powers(count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Powers of an odd number and of its inverse modulo 2**64, and a random number per byte value."""
-    base = 0x9E3779B97F4A7C15
-    out = []
-    for b in (base, pow(base, -1, 1 << 64)):
-        steps = np.full(count, b, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return *out, np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
+class _Powers:
+    """Powers of an odd number and of its inverse modulo 2**64, as many as the longest buffer so far has needed."""
+
+    base, up, down = 0x9E3779B97F4A7C15, np.ones(0, np.uint64), np.ones(0, np.uint64)
+    numbers = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)  # one per byte value
+
+    @classmethod
+    def upto(cls, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) < count:
+            steps = np.empty(count + (count >> 3), np.uint64)
+            for name, factor in (("up", cls.base), ("down", pow(cls.base, -1, 1 << 64))):
+                steps[:] = factor
+                steps[0] = 1
+                setattr(cls, name, np.cumprod(steps, dtype=np.uint64))
+        return cls.up, cls.down
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -75,9 +80,9 @@ def span_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarr
 
     One prefix sum over the buffer serves all ranges, so their lengths cost nothing.
     """
-    up, down, numbers = _powers(1 << max(16, int(len(data)).bit_length()))
+    up, down = _Powers.upto(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(numbers[data] * up[:len(data)], dtype=np.uint64, out=sums[1:])
+    np.cumsum(_Powers.numbers[data] * up[:len(data)], dtype=np.uint64, out=sums[1:])
     return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
 
 
@@ -93,7 +98,7 @@ def word_spans(data: np.ndarray, kinds: tuple[int, ...] = (LETTER,)) -> tuple[np
 
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of ranges of an array of hashes, the same for equal sequences anywhere."""
-    up, down, _ = _powers(1 << max(16, int(len(hashes)).bit_length()))
+    up, down = _Powers.upto(len(hashes) + 1)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[:len(hashes)], dtype=np.uint64, out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts])

@@ -57,18 +57,18 @@ class Ftrl:
         self.n[at] += gradient ** 2
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 3000, epochs: int = 3,
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, epochs: int = 3,
                    key: str = "doc_id", text: str = "text", label: str = "toxic") -> np.ndarray:
-    """Weights per hashed feature, the intercept last, from at most ``rows_per_class`` texts of each label.
+    """Weights per hashed feature, the intercept last, from at most ``most_rows`` labelled texts.
 
-    The texts are those with the smallest hashes of their keys, outside the held-out fold.
+    The texts are those with the smallest hashes of their keys, outside the held-out fold, so both labels are as frequent as in the whole.
     They are turned to features on the executors; the driver gets the distinct features of each.
     Without any labelled row no text counts as toxic.
     """
     usable = labels.where(~held_out(key) & F.col(key).isNotNull()).select(F.col(key), F.col(label).cast("int").alias("_label"))
-    picked = [usable.where(F.col("_label") == value).orderBy(F.xxhash64(key), key).limit(rows_per_class) for value in (0, 1)]
+    picked = usable.where("_label in (0, 1)").orderBy(F.xxhash64(key), key).limit(most_rows)
     sample = docs.select(key, F.col(text).cast("string").alias("_text")) \
-        .join(F.broadcast(picked[0].unionByName(picked[1])), key).select("_label", "_text", F.xxhash64(key).alias("_order"))
+        .join(F.broadcast(picked), key).select("_label", "_text", F.xxhash64(key).alias("_order"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
