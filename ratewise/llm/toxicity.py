@@ -57,7 +57,7 @@ class Ftrl:
         self.n[at] += gradient ** 2
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, epochs: int = 3,
+def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 9000, epochs: int = 6,
                    key: str = "doc_id", text: str = "text", label: str = "toxic") -> np.ndarray:
     """Weights per hashed feature, the intercept last, from at most ``most_rows`` labelled texts.
 
