@@ -89,7 +89,6 @@ class WordTransducer:
         self.next, self.emitted, self.token = (np.zeros(2 * LAST << STATE_BITS, t) for t in (np.int32, np.int8, np.min_scalar_type(len(self.lengths))))
         self._state((b"", (NONE,), (0,)))
         self.next[BLANK << STATE_BITS:(BLANK + 1) << STATE_BITS] = START
-        self.next[(LAST + np.arange(LAST)) << STATE_BITS] = START  # after a missing transition, go on with the next word
 
     def _state(self, memory: tuple) -> int:
         if memory not in self.states:
@@ -156,7 +155,7 @@ class WordTransducer:
         starts, ends = starts[~long], ends[~long]
         first = np.flatnonzero(np.diff(starts // CHUNK_BYTES, prepend=-1))
         begin = starts[first]
-        length = ends[np.append(first[1:], len(starts)) - 1] - begin
+        length = ends[np.append(first[1:], len(starts))[:len(first)] - 1] - begin
         while len(begin):
             order = np.argsort(-length, kind="stable")
             at, state = begin[order], np.full(len(begin), START, np.int32)
@@ -219,6 +218,8 @@ class WordTransducer:
         starts, ends = self._words(data, kind)
         codes = np.where(kind == SPACE, BLANK, data).astype(np.int32)
         codes[ends - 1] += LAST
+        final = np.flatnonzero(np.bincount(codes[ends - 1], minlength=2 * LAST))
+        self.next[final << STATE_BITS] = START  # after a missing transition, go on with the next word; unused columns stay untouched
         return self._scan(codes << STATE_BITS, starts, ends), starts, ends
 
     def count(self, texts: list[str]) -> np.ndarray:

@@ -29,6 +29,7 @@ def test_transducer_gives_the_librarys_ids(library):
     assert [x.tolist() for x in transducer.encode(texts)] == expected
     assert transducer.count(texts).tolist() == [len(x) for x in expected]
     assert transducer.count([]).tolist() == []
+    assert transducer.count(["", " \n"]).tolist() == [0, 0] and [len(x) for x in transducer.encode(["", "b" * 900])][0] == 0
 
 
 def test_transducer_on_random_words(library):
@@ -40,10 +41,7 @@ def test_transducer_on_random_words(library):
 
 
 def test_a_new_transducer_is_built_when_its_states_run_out(library, monkeypatch):
-    monkeypatch.setattr("ratewise.llm.bpe_transducer.STATES", 40)
-    transducer = WordTransducer.__new__(WordTransducer)
-    monkeypatch.undo()
-    transducer.__init__(word_tokenizer())
+    transducer = WordTransducer(word_tokenizer())
     monkeypatch.setattr(transducer, "memory", transducer.memory + [()] * ((1 << 18) - len(transducer.memory)))
     assert transducer.count(["unheard words"]).tolist() == [len(library.encode("unheard words").ids)]
     assert len(transducer.memory) < 10
