@@ -38,7 +38,7 @@ def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class Ftrl:
     """Follow-the-regularised-leader with a learning rate per coordinate and L1 and L2 penalties."""
 
-    def __init__(self, size: int, alpha: float = 0.3, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0):
+    def __init__(self, size: int, alpha: float = 1.0, beta: float = 1.0, l1: float = 16.0, l2: float = 1.0):
         self.alpha, self.beta, self.l2 = alpha, beta, l2
         self.z, self.n = np.zeros(size + 1), np.zeros(size + 1)  # the last coordinate is the intercept
         self.l1 = np.append(np.full(size, l1), 0.0)
