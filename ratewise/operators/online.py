@@ -48,6 +48,11 @@ def _newest_first() -> list[F.Column]:
     return [F.col("ts").desc(), F.col("product_id").desc(), F.col("score").desc()]
 
 
+def _of_event_users(store: DataFrame, events: DataFrame) -> DataFrame:
+    """The stored ratings of users with an event; no other user's rows need ranking or shuffling."""
+    return store.join(events.select("user_id").distinct(), "user_id", "left_semi")
+
+
 # --- histories ---------------------------------------------------------------------------
 
 def newest_stored(store: DataFrame, n: int = HISTORY_SIZE) -> DataFrame:
@@ -106,7 +111,7 @@ def event_histories(store: DataFrame, events: DataFrame, n: int = HISTORY_SIZE,
                     bucket_seconds: int | None = HISTORY_BUCKET_SECONDS) -> DataFrame:
     """Every event with ``history``: ``H(e)`` newest first, as ``array<struct<ts, product_id, score>>``."""
     recent = _sliding_recent_events(events, n, bucket_seconds)
-    stored = _store_recent(store, n)
+    stored = _store_recent(_of_event_users(store, events), n)
     merged = F.concat("recent", F.coalesce("store_recent", F.array().cast("array<struct<ts:bigint,product_id:bigint,score:double>>")))
     return recent.join(stored, "user_id", "left").select(*EVENT, _newest(merged, n).alias("history"))
 
@@ -123,8 +128,7 @@ def current_history(store: DataFrame, events: DataFrame, n: int = HISTORY_SIZE)
 
     ``user_id, position, product_id, score``; position 1 is the newest.
     """
-    users = events.select("user_id").distinct()
-    entries = store.select(*EVENT).join(users, "user_id", "left_semi").unionByName(events.select(*EVENT))
+    entries = _of_event_users(store.select(*EVENT), events).unionByName(events.select(*EVENT))
     ranked = top_n_by_key(entries, ["user_id"], _newest_first(), n, "position")
     return ranked.select("user_id", "position", "product_id", "score")
 
@@ -153,7 +157,7 @@ def exclude_rated(neighbours: DataFrame, store: DataFrame, events: DataFrame,
     ``(user, product)`` instead of a scan over the user's events.  With
     ``all_events_seen`` every event of the user counts (the latest-event case).
     """
-    stored = store.select("user_id", F.col("product_id").alias("similar_id")).distinct()
+    stored = _of_event_users(store, events).select("user_id", F.col("product_id").alias("similar_id"))
     kept = neighbours.join(stored, ["user_id", "similar_id"], "left_anti")
     first = events.groupBy("user_id", F.col("product_id").alias("similar_id")).agg(
         F.min(_entry()).alias("_first"))
@@ -249,7 +253,7 @@ def recommend_latest(latest: DataFrame, history: DataFrame, rated: DataFrame, ed
     arrays = history.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "product_id", "score"))).alias("history"))
     triggers = latest.select(*EVENT).join(arrays, "user_id")
-    seen = rated.select("user_id", F.col("product_id").alias("similar_id")).distinct()
+    seen = rated.select("user_id", F.col("product_id").alias("similar_id"))
     unrated = event_neighbours(latest, edges).join(seen, ["user_id", "similar_id"], "left_anti")
     evidence = candidate_evidence(top_candidates(unrated), triggers, edges)
     return recommendation_lists(latest, score_candidates(evidence)).select("user_id", "recs")
@@ -265,7 +269,7 @@ def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame
     user's 21 newest stored ratings; ``rated`` (``user_id, product_id``) then
     supplies the stored rated products.
     """
-    stored = (rated if rated is not None else store).select("user_id", "product_id")
+    stored = _of_event_users(rated if rated is not None else store, events).select("user_id", "product_id")
     all_rated = stored.unionByName(events.select("user_id", "product_id"))
     return recommend_latest(latest_events(events), current_history(store, events), all_rated, edges)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import evaluation, factors, lists, similarity, stats
+from ratewise.operators.fold_in import refreshed_lists
 from ratewise.sources import catalog, rating_lines, rating_log, tables
 from ratewise.sources.lines import read_lines
 
@@ -170,6 +171,16 @@ def append_new_ratings(spark: SparkSession, ratings_path: str, lines_path: str,
 
 # --- models -------------------------------------------------------------------------------------------
 
+def refresh_user_recs(spark: SparkSession, events: DataFrame, ratings: DataFrame, product_vectors: DataFrame,
+                      target: str) -> None:
+    """Replace the stored lists of all users with an event; other users' lists stay as they are."""
+    current = refreshed_lists(events, ratings, product_vectors)
+    if tables.current_version_path(spark, target) is not None:
+        others = tables.read_current(spark, target).join(events.select("user_id").distinct(), "user_id", "left_anti")
+        current = current.unionByName(others.select("user_id", "recs"))
+    tables.write_table(current, target)
+
+
 def offline_recommendations(spark: SparkSession, ratings_path: str, out_dir: str, seed: int = 0) -> None:
     """Fit ALS once; write top-20 user lists and similar-product lists from the same model."""
     ratings = _read_ratings(spark, ratings_path)

@@ -306,6 +306,13 @@ def offline_product_recs(spark, d):
     return tables.read_current(spark, f"{out}/product_recs")
 
 
+def refresh_user_recs(spark, d):
+    from ratewise.plans import jobs
+    target = new_work_dir(spark, "refresh_user_recs") + "/user_recs"
+    jobs.refresh_user_recs(spark, _events(spark, d), _ratings(spark, d), table(spark, d, "product_vectors"), target)
+    return tables.read_current(spark, target)
+
+
 # --- online scoring ---------------------------------------------------------------------------------
 
 def event_neighbours(spark, d):
