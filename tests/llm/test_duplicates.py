@@ -121,9 +121,8 @@ def test_repeated_lines_leave_one_of_each_group(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lines_removed string")
     found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(docs).collect()}
-    near_line = found.pop(8)
+    assert found.pop(8) == ("", 1)
     assert found == {1: (rows[0][1], 0), 2: (f"{own[1]}\n---\n\n", 1), 3: (own[2], 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), 7: (rows[6][1], 0)}
-    assert near_line in ((near, 0), ("", 1))  # found if the fingerprints are close enough
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
@@ -133,4 +132,24 @@ def test_slightly_changed_lines_are_found(spark):
     changed = [line.rsplit(" ", 1)[0] + " ending" for line in lines]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(lines + changed)], "doc_id long, text string")
     removed = {r["doc_id"] for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()}
-    assert removed <= set(range(60, 120)) and len(removed) >= 40
+    assert removed == set(range(60, 120))
+
+
+def test_lines_with_up_to_a_fifth_of_their_words_changed_are_found(spark):
+    rng = np.random.default_rng(12)
+    lines, changed = [], []
+    for size in (4, 5, 9, 10, 14, 20, 26, 35, 50, 79, 90, 210):
+        for edits in {1, max(1, size // 10), max(1, size // 5)}:
+            for _ in range(12):
+                words = prose(rng, size).split()
+                lines.append(" ".join(words))
+                places = rng.choice(size, edits, replace=False)
+                if size == 4:
+                    words.insert(int(places[0]), "new")
+                else:
+                    for n, at in enumerate(places):
+                        words[at] = f"new{n}"
+                changed.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(lines + changed)), "doc_id long, text string")
+    removed = {r["doc_id"] for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()}
+    assert removed == set(range(len(lines), 2 * len(lines)))
