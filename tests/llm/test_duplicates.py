@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.line_dedup import drop_repeated_lines
+from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance
 from ratewise.llm.repeated_passages import remove_repeated_passages
 from ratewise.llm.runs import links_within_runs
 from ratewise.llm.similar_documents import TokenGroupMatrix, similar_documents
@@ -135,6 +135,23 @@ def test_slightly_changed_lines_are_found(spark):
     assert removed == set(range(60, 120))
 
 
+def distance_by_definition(x, y):
+    row = list(range(len(y) + 1))
+    for i, a in enumerate(x, 1):
+        before, row = row, [i]
+        for j, b in enumerate(y, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (a != b)))
+    return row[-1]
+
+
+def test_edit_distance_matches_the_definition():
+    rng = np.random.default_rng(11)
+    for _ in range(300):
+        x, y = ("".join(rng.choice(list("abcd"), rng.integers(1, 90))) for _ in range(2))
+        places = {c: sum(1 << i for i, a in enumerate(x) if a == c) for c in x}
+        assert edit_distance(places, len(x), y) == distance_by_definition(x, y)
+
+
 def test_lines_with_up_to_a_fifth_of_their_words_changed_are_found(spark):
     rng = np.random.default_rng(12)
     lines, changed = [], []
@@ -153,3 +170,21 @@ def test_lines_with_up_to_a_fifth_of_their_words_changed_are_found(spark):
     docs = spark.createDataFrame(list(enumerate(lines + changed)), "doc_id long, text string")
     removed = {r["doc_id"] for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()}
     assert removed == set(range(len(lines), 2 * len(lines)))
+
+
+def test_similar_lines_are_found_beside_a_line_that_only_looks_alike(spark):
+    # Table rows made up for the test: the second and third differ in one cell, and in four from the first.
+    rows = ["0 0 0 0 0 0 a b c d", "0 0 0 0 0 0 e f g h", "0 0 0 0 0 0 e f g i"]
+    rng = np.random.default_rng(13)
+    rows += [" ".join(["0"] * 6 + [f"{x}" for x in rng.integers(1, 12, 4)]) for _ in range(150)]
+    rows += [" ".join(rng.permutation(rows[i].split())) for i in range(3, 60)]
+    cells = [r.split() for r in rows]
+    first = list(range(len(rows)))
+    near = [(i, j) for i, j in combinations(range(len(rows)), 2) if distance_by_definition(cells[i], cells[j]) <= 2]
+    while any(first[i] != first[j] for i, j in near):
+        for i, j in near:
+            first[i] = first[j] = min(first[i], first[j])
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    removed = {r["doc_id"] for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()}
+    assert 2 in removed and 1 not in removed
+    assert removed == {i for i, x in enumerate(first) if i != x}
