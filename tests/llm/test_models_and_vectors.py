@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratewise.llm.folds import held_out
@@ -113,6 +114,23 @@ def test_raked_weights_meet_all_targets(spark):
             assert abs(sums[value] - share) < 0.01
 
 
+def test_sampled_tokens_meet_the_targets_when_a_cell_is_too_small(spark):
+    sizes = {("a", "en"): 10_000, ("a", "de"): 10_000, ("b", "en"): 18_000, ("b", "de"): 2_000}
+    rows = [(f"{source}{lang}{i}", "word", source, lang) for (source, lang), n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, source string, lang string")
+    mixed = mix_documents(docs, {"source": {"a": 0.5, "b": 0.5}, "lang": {"en": 0.5, "de": 0.5}}, keep=0.55).toPandas()
+    assert abs(len(mixed) - 22_000) < 400
+    for name in ("source", "lang"):
+        assert (abs(mixed[name].value_counts(normalize=True) - 0.5) < 0.01).all()
+
+
+def test_a_target_that_cannot_be_met_is_reported(spark, caplog):
+    cells = spark.createDataFrame([("x", "en", "a", 700), ("y", "en", "a", 200), ("z", "en", "a", 100)], "source string, lang string, topic string, tokens long")
+    kept = {r["source"]: r["weight"] for r in rake(cells, {"source": {"x": 0.4, "y": 0.2, "z": 0.4}}, keep=0.5).collect()}
+    assert kept == pytest.approx({"x": 800 / 3, "y": 400 / 3, "z": 100}, rel=0.01)
+    assert "source 'z' gets 20.0% of the kept tokens; its target of 40.0% can't be met" in caplog.text
+
+
 def test_mix_reduces_a_large_source_and_keeps_columns(spark):
     rows = [(i, f"text number {i}", "big" if i % 10 else "small", None if i % 4 else "en", 3) for i in range(4000)] + [(None, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens int")
