@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.functions.vectors import dot
-from ratewise.operators.blocks import _block_of, blocked_top_k
+from ratewise.operators.blocks import blocked_top_k
 from ratewise.operators.lists import nest_recs
 
 #: Production fit of the offline job: rank 50, 5 iterations, regularisation 0.01.
@@ -81,24 +79,6 @@ def predict_ratings(ratings: DataFrame, user_vectors: DataFrame, product_vectors
     return predict_pairs(pairs, user_vectors, product_vectors).select("user_id", "product_id", "prediction")
 
 
-def user_product_pairs(ratings: DataFrame, block_rows: int = 4096) -> DataFrame:
-    """Every distinct rating user paired with every distinct rated product.
-
-    The output is users x products rows by definition.  Products are packed into
-    hash blocks of about ``block_rows`` ids; each user row meets each block once
-    through an equi-join on the block number and the block is exploded, so the
-    work spreads over user partitions and no task holds more than one block.
-    """
-    users = ratings.select("user_id").distinct()
-    products = ratings.select("product_id").distinct()
-    n_blocks = max(1, math.ceil(products.count() / block_rows))
-    blocks = (products.groupBy(_block_of("product_id", n_blocks).alias("block"))
-              .agg(F.collect_list("product_id").alias("ids")))
-    user_blocks = users.select("user_id", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
-    return (user_blocks.join(blocks, "block")
-            .select("user_id", F.explode("ids").alias("product_id")))
-
-
 def _known(ratings: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
     ids = ratings.select(key).distinct()
     return vectors.join(ids, key, "left_semi").select(F.col(key).alias("id"),

@@ -179,24 +179,23 @@ def top_candidates(unrated: DataFrame, n: int = CANDIDATE_COUNT) -> DataFrame:
 
 def candidate_evidence(candidates: DataFrame, histories: DataFrame, edges: DataFrame,
                        min_similarity: float = EVIDENCE_MIN_SIMILARITY) -> DataFrame:
-    """One row per (event, candidate, history entry) with ``sim(candidate, entry) >= min_similarity``.
+    """One row per (event, candidate, history entry) with ``sim(candidate, entry) >= min_similarity``, which is above 0.
 
-    A missing pair has similarity 0.0.  When the cut is positive such pairs can
-    never qualify, so the lookup is an inner join.
+    Each candidate meets the list of its neighbours once, and the history stays one array until the few
+    neighbours in it are known; no row is made for a pair of products that aren't similar.
     """
-    entries = histories.select(*EVENT, F.posexplode("history").alias("_pos", "_h")).select(
-        *EVENT, (F.col("_pos") + 1).cast("int").alias("position"),
-        F.col("_h.product_id").alias("history_product_id"), F.col("_h.score").alias("history_score"))
-    pairs = candidates.select(*EVENT, "candidate_id").join(entries, EVENT)
-    lookup = edges.select(F.col("product_id").alias("candidate_id"),
-                          F.col("similar_id").alias("history_product_id"),
-                          F.col("similarity").alias("_sim"))
-    how = "inner" if min_similarity > 0 else "left"
-    joined = pairs.join(lookup, ["candidate_id", "history_product_id"], how)
-    sim = F.coalesce("_sim", F.lit(0.0))
-    return (joined.select(*EVENT, "candidate_id", "position", "history_product_id", "history_score",
-                          sim.alias("similarity"), (sim * F.col("history_score")).alias("evidence"))
-            .where(F.col("similarity") >= min_similarity))
+    near = edges.where(F.col("similarity") >= min_similarity).groupBy(F.col("product_id").alias("candidate_id")).agg(
+        F.collect_list(F.struct("similar_id", "similarity")).alias("_near"))
+    entries = F.transform("history", lambda h, i: F.struct((i + 1).alias("position"), h["product_id"].alias("product_id"),
+                                                           h["score"].alias("score")))
+    known = histories.select(*EVENT, entries.alias("_entries"), F.col("history.product_id").alias("_known"))
+    in_history = F.filter("_near", lambda n: F.array_contains("_known", n["similar_id"]))
+    matched = (candidates.select(*EVENT, "candidate_id").join(near, "candidate_id").join(known, EVENT)
+               .select(*EVENT, "candidate_id", "_entries", F.explode(in_history).alias("_n")))
+    same = F.filter("_entries", lambda e: e["product_id"] == F.col("_n.similar_id"))
+    return matched.select(*EVENT, "candidate_id", F.explode(same).alias("_e"), "_n").select(
+        *EVENT, "candidate_id", "_e.position", F.col("_e.product_id").alias("history_product_id"), F.col("_e.score").alias("history_score"),
+        "_n.similarity", (F.col("_n.similarity") * F.col("_e.score")).alias("evidence"))
 
 
 def score_candidates(evidence: DataFrame, high_score: float = HIGH_SCORE) -> DataFrame:
@@ -243,35 +242,30 @@ def event_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
     return recommendation_lists(events, scores)
 
 
-def recommend_latest(latest: DataFrame, history: DataFrame, rated: DataFrame, edges: DataFrame) -> DataFrame:
-    """Lists for given trigger events from prepared per-user state: ``user_id, recs``.
+def recommend_latest(latest: DataFrame, edges: DataFrame, rated: DataFrame | None = None) -> DataFrame:
+    """Lists for one event per user: ``user_id, recs``.
 
-    ``latest`` holds one event per user; ``history`` the user's newest entries as
-    ``user_id, position, product_id, score``; ``rated`` every ``(user_id,
-    product_id)`` the user has rated, stored or streamed.
+    ``latest`` holds the event and the user's newest entries as the array ``history``, newest first. Rated products come from ``rated``
+    (``user_id, product_id``) or, without that, from an array column ``rated``.
     """
-    arrays = history.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "product_id", "score"))).alias("history"))
-    triggers = latest.select(*EVENT).join(arrays, "user_id")
-    seen = rated.select("user_id", F.col("product_id").alias("similar_id"))
-    unrated = event_neighbours(latest, edges).join(seen, ["user_id", "similar_id"], "left_anti")
-    evidence = candidate_evidence(top_candidates(unrated), triggers, edges)
+    if rated is None:
+        unrated = latest.join(edges, "product_id").where(~F.array_contains("rated", F.col("similar_id")))
+    else:
+        seen = rated.select("user_id", F.col("product_id").alias("similar_id"))
+        unrated = event_neighbours(latest, edges).join(seen, ["user_id", "similar_id"], "left_anti")
+    evidence = candidate_evidence(top_candidates(unrated.select(*EVENT, "similar_id", "similarity")), latest, edges)
     return recommendation_lists(latest, score_candidates(evidence)).select("user_id", "recs")
 
 
-def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame,
-                           rated: DataFrame | None = None) -> DataFrame:
+def latest_recommendations(events: DataFrame, store: DataFrame, edges: DataFrame) -> DataFrame:
     """Each user's list from their latest event: ``user_id, recs``.
 
     The latest event sees every event of its user, so its history is the user's
     newest entries overall and its rated set is everything the user rated; no
-    sliding window is needed.  ``store`` may be the full store or just each
-    user's 21 newest stored ratings; ``rated`` (``user_id, product_id``) then
-    supplies the stored rated products.
+    sliding window is needed.
     """
-    stored = _of_event_users(rated if rated is not None else store, events).select("user_id", "product_id")
-    all_rated = stored.unionByName(events.select("user_id", "product_id"))
-    return recommend_latest(latest_events(events), current_history(store, events), all_rated, edges)
+    stored = _of_event_users(store, events).select("user_id", "product_id")
+    return recommend_latest(latest_histories(store, events), edges, stored.unionByName(events.select("user_id", "product_id")))
 
 
 def flat_lists(lists: DataFrame, key: str = "user_id") -> DataFrame:

@@ -232,8 +232,10 @@ def main(argv: list[str] | None = None) -> None:
             p.add_argument("--sink", help="output folder, or topic with --sink-format kafka")
             p.add_argument("--sink-format", default="parquet")
             p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE")
+        if name in ("online_recommendations_stream", "rating_counts_stream"):
+            p.add_argument("--ratings", nargs="+", help="folders of the rating store; files added later count from then on")
         if name == "online_recommendations_stream":
-            p.add_argument("--ratings"); p.add_argument("--product-recs")
+            p.add_argument("--product-recs")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -270,11 +272,11 @@ def run_stream(spark: SparkSession, args) -> None:
         query = log_stream.rating_event_stream(spark, args.source, f"{args.root}/events", f"{args.root}/rejects",
                                                f"{args.root}/checkpoint", **common)
     elif args.job == "online_recommendations_stream":
-        _, query = online_stream.online_recommendations_stream(
-            spark, args.source, _read_ratings(spark, args.ratings), spark.read.parquet(args.product_recs),
-            args.root, **common)
+        _, queries = online_stream.online_recommendations_stream(
+            spark, args.source, args.ratings, spark.read.parquet(args.product_recs), args.root, **common)
+        return online_stream.wait(queries)
     else:
-        query = online_stream.rating_counts_stream(spark, args.source, args.root, **common)
+        query = online_stream.rating_counts_stream(spark, args.source, args.ratings, args.root, **common)
     query.awaitTermination()
 
 

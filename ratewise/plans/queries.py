@@ -8,7 +8,10 @@ session's ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratewise.operators import approx, evaluation, factors, lists, online, similarity, stats
 from ratewise.session import new_work_dir, work_root
@@ -233,10 +236,6 @@ def product_rec_lists(spark, d):
                            "product_id", item="similar_id", score="similarity"))
 
 
-def user_product_pairs(spark, d):
-    return factors.user_product_pairs(_ratings(spark, d))
-
-
 def predict_ratings(spark, d):
     return factors.predict_ratings(_ratings(spark, d), *_vectors(spark, d))
 
@@ -397,26 +396,54 @@ def rating_event_stream(spark, d):
     root = new_work_dir(spark, "rating_event_stream")
     log_stream.rating_event_stream(spark, _log_source(d), f"{root}/events", f"{root}/rejects",
                                    f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/events").select("seq", "user_id", "product_id", "score", "ts")
+    return log_stream.read_batches(spark, f"{root}/events", log_stream.EVENT_SCHEMA).drop("batch_id")
 
 
-def online_recommendations_stream(spark, d):
+def _online_stream(spark, d, name, log=None, product_recs=True, **options):
+    """Run the online stream to the end of the log and return its recommender."""
     from ratewise.streaming import online_stream
-    root = new_work_dir(spark, "online_recommendations_stream")
-    recommender, q = online_stream.online_recommendations_stream(
-        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root)
-    q.awaitTermination()
-    return recommender.user_recs()
+    recommender, queries = online_stream.online_recommendations_stream(
+        spark, log or _log_source(d), f"{d.rstrip('/')}/product_ratings.parquet", table(spark, d, "product_recs") if product_recs else None,
+        new_work_dir(spark, name), **options)
+    online_stream.wait(queries)
+    return recommender
+
+
+def online_recommendations_stream(spark, d):
+    return _online_stream(spark, d, "online_recommendations_stream").user_recs()
 
 
 def user_history_stream(spark, d):
+    return _online_stream(spark, d, "user_history_stream", product_recs=False).user_history()
+
+
+def stream_rejects(spark, d):
+    return _online_stream(spark, d, "stream_rejects", product_recs=False).rejects()
+
+
+def user_recs_snapshot(spark, d):
+    # The log in several files, so that the stream has several batches to fold into the snapshot.
+    log = new_work_dir(spark, "log_in_parts")
+    table(spark, d, "rating_log").repartitionByRange(3, "seq").write.parquet(log)
+    return _online_stream(spark, d, "user_recs_snapshot", log, max_files_per_trigger=1).snapshot_recs()
+
+
+def online_recs_after_merge(spark, d, merged_at="2021-02-15 00:00:00"):
+    """Lists of a stream that runs up to ``merged_at`` (UTC), stops while a rating drop joins the store, and goes on."""
+    from ratewise.plans import jobs
     from ratewise.streaming import online_stream
-    root = new_work_dir(spark, "user_history_stream")
-    recommender, q = online_stream.online_recommendations_stream(
-        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root,
-        with_recommendations=False)
-    q.awaitTermination()
-    return recommender.user_history()
+    root, log = new_work_dir(spark, "online_recs_after_merge"), table(spark, d, "rating_log")
+    drops = f"{root}/drops/ratings"
+    tables.make_folder(spark, drops)
+    merge_time = F.timestamp_seconds(F.lit(datetime.fromisoformat(merged_at).replace(tzinfo=timezone.utc).timestamp()))
+    for part, records in enumerate((log.where(F.col("arrived_at") < merge_time), log.where(F.col("arrived_at") >= merge_time))):
+        records.write.parquet(f"{root}/log/part={part}")
+        if part:
+            jobs.load_ratings(spark, f"{d.rstrip('/')}/rating_lines.parquet", f"{root}/drops")
+        recommender, queries = online_stream.online_recommendations_stream(
+            spark, f"{root}/log", [f"{d.rstrip('/')}/product_ratings.parquet", drops], table(spark, d, "product_recs"), f"{root}/online")
+        online_stream.wait(queries)
+    return recommender.user_recs()
 
 
 def upsert_user_recs(spark, d):
@@ -432,25 +459,5 @@ def upsert_user_recs(spark, d):
 def rating_counts_stream(spark, d):
     from ratewise.streaming import online_stream
     root = new_work_dir(spark, "rating_counts_stream")
-    online_stream.rating_counts_stream(spark, _log_source(d), root).awaitTermination()
-    return online_stream.read_rating_counts(spark, root, _ratings(spark, d))
-
-
-def stream_rejects(spark, d):
-    from ratewise.streaming import online_stream
-    root = new_work_dir(spark, "stream_rejects")
-    recommender, q = online_stream.online_recommendations_stream(
-        spark, _log_source(d), _ratings(spark, d), table(spark, d, "product_recs"), root, with_recommendations=False)
-    q.awaitTermination()
-    return recommender.rejects()
-
-
-def user_recs_snapshot(spark, d):
-    from ratewise.streaming import online_stream
-    root = new_work_dir(spark, "user_recs_snapshot")
-    # The log in several files, so that the stream has several batches to fold into the snapshot.
-    table(spark, d, "rating_log").repartitionByRange(3, "seq").write.parquet(f"{root}/log")
-    recommender, q = online_stream.online_recommendations_stream(
-        spark, f"{root}/log", _ratings(spark, d), table(spark, d, "product_recs"), root, max_files_per_trigger=1)
-    q.awaitTermination()
-    return recommender.snapshot_recs()
+    online_stream.rating_counts_stream(spark, _log_source(d), f"{d.rstrip('/')}/product_ratings.parquet", root).awaitTermination()
+    return online_stream.read_rating_counts(spark, root)

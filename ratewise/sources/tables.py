@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that a stream watches before anything has been written to it."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, hpath = _fs(spark, path)

@@ -54,37 +54,94 @@ def test_rating_event_stream_sets_rejects_aside(spark, small_dir, log_files, tmp
     assert rejects.count() == rating_log.payload_quarantine(log).count()
 
 
-@pytest.mark.parametrize("compact_every", [100, 1])
-def test_online_stream_equals_batch_across_restart(spark, small_dir, log_files, tmp_dir, compact_every):
-    store = spark.read.parquet(os.path.join(small_dir, "product_ratings.parquet"))
+@pytest.fixture
+def partitions(spark):
+    """Set the number of shuffle partitions for the rest of a test."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    yield lambda n: spark.conf.set("spark.sql.shuffle.partitions", n)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _lists(rows):
+    return sorted((r.user_id, [(x.product_id, round(x.score, 9)) for x in r.recs]) for r in rows)
+
+
+def _run(*args, **options):
+    recommender, queries = online_stream.online_recommendations_stream(*args, **options)
+    online_stream.wait(queries)
+    return recommender
+
+
+def test_online_stream_equals_batch_across_restart(spark, small_dir, log_files, tmp_dir, partitions):
+    ratings = os.path.join(small_dir, "product_ratings.parquet")
     recs = spark.read.parquet(os.path.join(small_dir, "product_recs.parquet"))
     src, root = f"{tmp_dir}/src", f"{tmp_dir}/state"
-    _feed(spark, log_files, ["a", "d"], src)
-    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1,
-                                                         compact_every=compact_every)
-    q.awaitTermination()
-    _feed(spark, log_files, ["b", "c"], src)
-    rec, q = online_stream.online_recommendations_stream(spark, src + "/*", store, recs, root, max_files_per_trigger=1,
-                                                         compact_every=compact_every)
-    q.awaitTermination()
-    events = rating_log.distinct_events(spark.read.parquet(os.path.join(small_dir, "rating_log.parquet")))
-    want = online.latest_recommendations(events, store, lists.flatten_recs(recs))
-    norm = lambda rows: sorted((r.user_id, [(x.product_id, round(x.score, 9)) for x in r.recs]) for r in rows)
-    assert norm(rec.user_recs().collect()) == norm(want.collect())
+    for names, n in ((["a", "d"], 4), (["b", "c"], 7)):  # restarted with other settings
+        partitions(n)
+        _feed(spark, log_files, names, src)
+        rec = _run(spark, src + "/*", ratings, recs, root, max_files_per_trigger=1)
+        if n == 4:
+            rec.snapshot_recs()
+    log, store = spark.read.parquet(os.path.join(small_dir, "rating_log.parquet")), spark.read.parquet(ratings)
+    events = rating_log.distinct_events(log)
+    want = _lists(online.latest_recommendations(events, store, lists.flatten_recs(recs)).collect())
+    assert _lists(rec.user_recs().collect()) == want
+    assert _lists(rec.snapshot_recs().collect()) == want == _lists(rec.snapshot_recs().collect())
     hist = sorted(tuple(r) for r in rec.user_history().collect())
     assert hist == sorted(tuple(r) for r in online.current_history(store, events).collect())
+    assert sorted(map(tuple, rec.rejects().collect())) == sorted(map(tuple, rating_log.payload_quarantine(log).collect()))
+
+
+def _write_log(spark, path, *values):
+    """Made-up log records, each with the given text."""
+    rows = [(i, None, v) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, log_stream.LOG_SCHEMA).coalesce(1).write.parquet(path)
+
+
+def test_streams_start_without_ratings_and_go_on(spark, tmp_dir):
+    # All ids, scores and messages here are made up for the test.
+    src, recs = f"{tmp_dir}/src", spark.createDataFrame([(7, [(8, 0.9), (9, 0.7)])], "product_id long, recs array<struct<product_id:long,score:double>>")
+    spark.createDataFrame([(2, 8, 4.0, 5)], online_stream.RATING_SCHEMA).write.parquet(f"{tmp_dir}/store")
+    for part, (value, users, counts) in enumerate((("page view", [], {8: 1}), ("x PRODUCT_RATING_PREFIX:1|7|5.0|10", [1], {7: 1, 8: 1}))):
+        _write_log(spark, f"{src}/{part}", value)
+        rec = _run(spark, src + "/*", f"{tmp_dir}/store", recs, f"{tmp_dir}/online")
+        assert [r.user_id for r in rec.user_recs().collect()] == [r.user_id for r in rec.snapshot_recs().collect()] == users
+        assert [tuple(r) for r in rec.user_history().collect()] == [(1, 1, 7, 5.0)] * part
+        assert rec.rejects().count() == 0
+        upserted, q = online_stream.upsert_user_recs_stream(spark, src + "/*", recs, f"{tmp_dir}/upserts")
+        q.awaitTermination()
+        upserted.compact()
+        assert [(r.user_id, len(r.recs)) for r in upserted.read().collect()] == [(1, 2)] * part
+        online_stream.rating_counts_stream(spark, src + "/*", f"{tmp_dir}/store", f"{tmp_dir}/counts").awaitTermination()
+        assert dict(map(tuple, online_stream.read_rating_counts(spark, f"{tmp_dir}/counts").collect())) == counts
+        log_stream.rating_event_stream(spark, src + "/*", f"{tmp_dir}/ev", f"{tmp_dir}/rej", f"{tmp_dir}/ck").awaitTermination()
+        assert log_stream.read_batches(spark, f"{tmp_dir}/ev", log_stream.EVENT_SCHEMA).count() == part
+
+
+def test_merged_drop_counts_for_later_events_only(spark, tmp_dir):
+    # Made-up case: both users rate product 7, whose neighbours are 8 and 9; the drop says that both have rated 8 already.
+    near = [(7, [(8, 0.9), (9, 0.8)]), (8, [(7, 0.9)]), (9, [(7, 0.8)])]
+    recs = spark.createDataFrame(near, "product_id long, recs array<struct<product_id:long,score:double>>")
+    store = spark.createDataFrame([(1, 5, 1.0, 1)], online_stream.RATING_SCHEMA)
+    store.write.parquet(f"{tmp_dir}/store/drop=0")
+    _write_log(spark, f"{tmp_dir}/src/0", "PRODUCT_RATING_PREFIX:1|7|4.0|10", "PRODUCT_RATING_PREFIX:2|7|4.0|10")
+    args = spark, f"{tmp_dir}/src/*", f"{tmp_dir}/store", recs, f"{tmp_dir}/online"
+    found = lambda rec: {r.user_id: [x.product_id for x in r.recs] for r in rec.user_recs().collect()}
+    assert found(_run(*args)) == {1: [8, 9], 2: [8, 9]}
+    spark.createDataFrame([(1, 8, 5.0, 2), (2, 8, 5.0, 2)], online_stream.RATING_SCHEMA).write.parquet(f"{tmp_dir}/store/drop=1")
+    # User 2's event comes again, which is no new event; user 1's late event leaves the latest one as it is but renews the list.
+    _write_log(spark, f"{tmp_dir}/src/1", "PRODUCT_RATING_PREFIX:2|7|4.0|10", "PRODUCT_RATING_PREFIX:1|6|2.0|3")
+    assert found(_run(*args)) == {1: [9], 2: [8, 9]}
 
 
 def test_rating_counts_stream_counts_each_event_once(spark, small_dir, log_files, tmp_dir):
-    src, root = f"{tmp_dir}/src", f"{tmp_dir}/counts"
-    _feed(spark, log_files, ["c", "a"], src)
-    online_stream.rating_counts_stream(spark, src + "/*", root, max_files_per_trigger=1).awaitTermination()
-    _feed(spark, log_files, ["d", "b"], src)
-    online_stream.rating_counts_stream(spark, src + "/*", root, max_files_per_trigger=1).awaitTermination()
-    store = spark.read.parquet(os.path.join(small_dir, "product_ratings.parquet"))
-    got = dict(tuple(r) for r in online_stream.read_rating_counts(spark, root, store).collect())
+    src, root, ratings = f"{tmp_dir}/src", f"{tmp_dir}/counts", os.path.join(small_dir, "product_ratings.parquet")
+    for names in (["c", "a"], ["d", "b"]):
+        _feed(spark, log_files, names, src)
+        online_stream.rating_counts_stream(spark, src + "/*", ratings, root, max_files_per_trigger=1).awaitTermination()
+    got = dict(tuple(r) for r in online_stream.read_rating_counts(spark, root).collect())
     events = rating_log.distinct_events(spark.read.parquet(os.path.join(small_dir, "rating_log.parquet")))
-    want = dict(tuple(r) for r in store.select("product_id").unionByName(events.select("product_id"))
+    want = dict(tuple(r) for r in spark.read.parquet(ratings).select("product_id").unionByName(events.select("product_id"))
                 .groupBy("product_id").count().collect())
     assert got == want
 
