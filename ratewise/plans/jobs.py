@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import evaluation, factors, lists, similarity, stats
 from ratewise.operators.fold_in import refreshed_lists
+from ratewise.operators.tag_neighbours import add_lists, tag_neighbours
 from ratewise.sources import catalog, rating_lines, rating_log, tables
 from ratewise.sources.lines import read_lines
 
@@ -169,6 +170,20 @@ def append_new_ratings(spark: SparkSession, ratings_path: str, lines_path: str,
     tables.write_version_set(spark, f"{store_dir}/deltas", {"rows": rows, "ledger": ledger_df})
 
 
+# --- neighbour lists ---------------------------------------------------------------------------------
+
+def fill_missing_neighbours(spark: SparkSession, catalog_path: str, recs_path: str, out_dir: str) -> None:
+    """Give catalog products without a stored neighbour a list based on shared tags.
+
+    ``<out>/tag_neighbours`` holds the new lists in flat form, ``<out>/product_recs`` all lists together.
+    """
+    lines, recs = read_lines(spark, catalog_path), spark.read.parquet(recs_path)
+    missing = lists.products_without_neighbours(catalog.catalog_ids(lines), lists.flatten_recs(recs))
+    tables.write_table(tag_neighbours(catalog.product_tags(lines), missing), f"{out_dir}/tag_neighbours")
+    new = lists.nest_recs(tables.read_current(spark, f"{out_dir}/tag_neighbours"), "product_id", item="similar_id", score="similarity")
+    tables.write_table(add_lists(recs, new), f"{out_dir}/product_recs")
+
+
 # --- models -------------------------------------------------------------------------------------------
 
 def refresh_user_recs(spark: SparkSession, events: DataFrame, ratings: DataFrame, product_vectors: DataFrame,
@@ -215,22 +230,25 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--tz", default="UTC")
     p = sub.add_parser("append_new_ratings"); p.add_argument("--ratings"); p.add_argument("--lines")
     p.add_argument("--log"); p.add_argument("--store"); p.add_argument("--drop-id", default=None)
+    p = sub.add_parser("fill_missing_neighbours"); p.add_argument("--catalog"); p.add_argument("--product-recs"); p.add_argument("--out")
     p = sub.add_parser("offline_recommendations"); p.add_argument("--ratings"); p.add_argument("--out")
     p.add_argument("--seed", type=int, default=0)
     p = sub.add_parser("tune_als"); p.add_argument("--ratings"); p.add_argument("--out")
     p.add_argument("--seed", type=int, default=0)
-    for name in ("log_filter_stream", "rating_event_stream", "online_recommendations_stream",
+    p = sub.add_parser("refresh_user_recs"); p.add_argument("--log"); p.add_argument("--ratings")
+    p.add_argument("--product-vectors"); p.add_argument("--lists", help="stored lists, replaced for users with an event in the log")
+    for name in ("log_filter_stream", "forward_rating_topic", "rating_event_stream", "online_recommendations_stream",
                  "rating_counts_stream"):
         p = sub.add_parser(name)
         p.add_argument("--source", help="log folder, or topic with --source-format kafka")
-        p.add_argument("--source-format", default="parquet")
+        p.add_argument("--source-format", default="kafka" if name == "forward_rating_topic" else "parquet")
         p.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
         p.add_argument("--root", help="folder for the sink tables, state and checkpoint")
         p.add_argument("--available-now", action="store_true",
                        help="process what is available, then stop (default: a micro-batch every 2 seconds)")
-        if name == "log_filter_stream":
+        if name in ("log_filter_stream", "forward_rating_topic"):
             p.add_argument("--sink", help="output folder, or topic with --sink-format kafka")
-            p.add_argument("--sink-format", default="parquet")
+            p.add_argument("--sink-format", default="kafka" if name == "forward_rating_topic" else "parquet")
             p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE")
         if name in ("online_recommendations_stream", "rating_counts_stream"):
             p.add_argument("--ratings", nargs="+", help="folders of the rating store; files added later count from then on")
@@ -249,6 +267,11 @@ def main(argv: list[str] | None = None) -> None:
         rating_statistics(spark, args.ratings, args.out, args.tz)
     elif args.job == "append_new_ratings":
         append_new_ratings(spark, args.ratings, args.lines, args.log, args.store, args.drop_id)
+    elif args.job == "fill_missing_neighbours":
+        fill_missing_neighbours(spark, args.catalog, args.product_recs, args.out)
+    elif args.job == "refresh_user_recs":
+        refresh_user_recs(spark, rating_log.distinct_events(spark.read.parquet(args.log)), _read_ratings(spark, args.ratings),
+                          spark.read.parquet(args.product_vectors), args.lists)
     elif args.job == "offline_recommendations":
         offline_recommendations(spark, args.ratings, args.out, args.seed)
     elif args.job == "tune_als":
@@ -268,6 +291,10 @@ def run_stream(spark: SparkSession, args) -> None:
         query = log_stream.log_filter_stream(spark, args.source, args.sink, f"{args.root}/checkpoint",
                                              sink_format=args.sink_format,
                                              sink_options=dict(o.split("=", 1) for o in args.sink_option), **common)
+    elif args.job == "forward_rating_topic":
+        topic = {"topic": args.sink} if args.sink_format == "kafka" else {}
+        query = log_stream.forward_rating_topic(spark, args.source, args.sink, f"{args.root}/checkpoint", sink_format=args.sink_format,
+                                                sink_options=dict(o.split("=", 1) for o in args.sink_option), **topic, **common)
     elif args.job == "rating_event_stream":
         query = log_stream.rating_event_stream(spark, args.source, f"{args.root}/events", f"{args.root}/rejects",
                                                f"{args.root}/checkpoint", **common)

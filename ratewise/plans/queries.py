@@ -13,7 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import approx, evaluation, factors, lists, online, similarity, stats
+from ratewise.operators import (approx, co_rated, evaluation, factors, lists, online, ranking_measures, shop_pages, similarity,
+                                stats, tag_neighbours)
 from ratewise.session import new_work_dir, work_root
 from ratewise.sources import catalog, history_lists, rating_lines, rating_log, tables
 
@@ -221,6 +222,17 @@ def products_without_neighbours(spark, d):
                                              _edges(spark, d))
 
 
+def co_rated_products(spark, d):
+    return _stored(spark, "co_rated_products", co_rated.co_rated_products(_ratings(spark, d)))
+
+
+def fill_missing_neighbours(spark, d):
+    from ratewise.plans import jobs
+    target = new_work_dir(spark, "fill_missing_neighbours")
+    jobs.fill_missing_neighbours(spark, f"{d}/catalog_lines.parquet", f"{d}/product_recs.parquet", target)
+    return tables.read_current(spark, f"{target}/tag_neighbours")
+
+
 # --- factor vectors ----------------------------------------------------------------------------------
 
 def similar_products(spark, d):
@@ -349,6 +361,29 @@ def latest_event_recommendations(spark, d):
                                                            _edges(spark, d)))
 
 
+def shop_page_lists(spark, d):
+    events, ratings = _events(spark, d), _ratings(spark, d)
+    rated = ratings.select("user_id", "product_id").unionByName(events.select("user_id", "product_id")).distinct()
+    recommended = online.flat_lists(online.latest_recommendations(events, ratings, _edges(spark, d)))
+    offline = factors.top_user_recs(ratings, *_vectors(spark, d), exclude_rated=True)
+    return _stored(spark, "shop_page_lists", shop_pages.shop_page_lists(
+        rated, shop_pages.popularity(ratings), [("online", recommended), ("offline", offline)]))
+
+
+def compare_recommenders(spark, d):
+    ratings, (user_vectors, product_vectors) = _ratings(spark, d), _vectors(spark, d)
+    rated = ratings.select("user_id", "product_id").distinct()
+    pairs = _events(spark, d).select("user_id", "product_id").distinct().join(rated, ["user_id", "product_id"], "left_anti").checkpoint()
+    users = pairs.select("user_id").distinct()
+    factor = factors.top_user_recs(ratings, user_vectors.join(users, "user_id", "left_semi"), product_vectors, exclude_rated=True)
+    # Users without a stored rating have no known product, but still get the popular ones.
+    known = users.join(rated, "user_id", "left").withColumn("listed", F.lit(False))
+    popular = shop_pages.popular_for_users(known, shop_pages.popularity(ratings))
+    columns = ["user_id", "rank", "product_id"]
+    found = factor.select(F.lit("factor").alias("recommender"), *columns).unionByName(popular.select(F.lit("popular").alias("recommender"), *columns))
+    return ranking_measures.ranking_measures(found, pairs, ["factor", "popular"])
+
+
 def merged_user_history(spark, d):
     old = history_lists.parse_history_lists(table(spark, d, "history_lists"))
     return online.merged_user_history(old, _events(spark, d))

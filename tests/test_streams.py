@@ -183,3 +183,15 @@ def test_write_message_stream_restart_loses_and_repeats_nothing(spark, small_dir
     log = spark.read.parquet(os.path.join(small_dir, "rating_log.parquet"))
     want = sorted(tuple(r) for r in log.select("seq", F.lit("logProcessor").alias("key"), "value").collect())
     assert got == want
+
+
+def test_forwarded_messages_keep_their_place_across_restarts(spark, tmp_dir):
+    # Made-up messages; the same offset occurs in both partitions.
+    prefix, schema = "PRODUCT_RATING_PREFIX:", "partition int, offset long, value string"
+    for part, rows in enumerate(([(0, 5, f"a {prefix} 1|2|3.0|4 "), (1, 5, f"{prefix}not parsed{prefix}x"), (1, 6, f"{prefix} \t")],
+                                 [(0, 6, "PRODUCT_RATING_PREFIX no colon"), (0, 7, f"a {prefix} 1|2|3.0|4 "), (0, 8, None)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_dir}/log/{part}")
+        log_stream.forward_rating_topic(spark, f"{tmp_dir}/log/*", f"{tmp_dir}/out", f"{tmp_dir}/ck", source_format="parquet",
+                                        sink_format="parquet", max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect()))
+    assert got == [(p, o, "recommender", "logProcessor", v) for p, o, v in ((0, 5, "1|2|3.0|4"), (0, 7, "1|2|3.0|4"), (1, 5, "not parsed"))]
