@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import lists, online
+from ratewise.plans import queries
 from ratewise.sources import rating_log
 from ratewise.streaming import log_stream, online_stream
 
@@ -195,3 +196,18 @@ def test_forwarded_messages_keep_their_place_across_restarts(spark, tmp_dir):
                                         sink_format="parquet", max_files_per_trigger=1).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/out").collect()))
     assert got == [(p, o, "recommender", "logProcessor", v) for p, o, v in ((0, 5, "1|2|3.0|4"), (0, 7, "1|2|3.0|4"), (1, 5, "not parsed"))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lists_after_a_merge_equal_batch_lists(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    store = spark.read.parquet(f"{d}/product_ratings.parquet").select(*online.EVENT)
+    merged = store.unionByName(queries.load_ratings(spark, d).select(*online.EVENT))
+    edges = lists.flatten_recs(spark.read.parquet(f"{d}/product_recs.parquet"))
+    arrived = rating_log.parse_rating_events(spark.read.parquet(f"{d}/rating_log.parquet"), keep=("arrived_at",)) \
+        .groupBy(*online.EVENT).agg(F.min("arrived_at").alias("at"))
+    late = arrived.where("at >= timestamp '2021-02-15 00:00:00 UTC'").select("user_id").distinct()
+    want = _lists(online.latest_recommendations(arrived.join(late, "user_id", "left_semi"), merged, edges).collect()
+                  + online.latest_recommendations(arrived.join(late, "user_id", "left_anti"), store, edges).collect())
+    assert _lists(queries.online_recs_after_merge(spark, d).collect()) == want
+    assert want != _lists(online.latest_recommendations(arrived, merged, edges).collect())
