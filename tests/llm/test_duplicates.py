@@ -188,3 +188,11 @@ def test_similar_lines_are_found_beside_a_line_that_only_looks_alike(spark):
     removed = {r["doc_id"] for r in drop_repeated_lines(docs).where("lines_removed > 0").collect()}
     assert 2 in removed and 1 not in removed
     assert removed == {i for i, x in enumerate(first) if i != x}
+
+
+def test_lines_of_one_template_stay(spark):
+    rng = np.random.default_rng(21)
+    # Made-up lines that share 6 of 10 words: no two are similar enough, however many there are.
+    lines = [f"the order {a} of shop {b} was sent {c} on {d}" for a, b, c, d in rng.integers(0, 10**9, (4000, 4))]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 0
