@@ -70,6 +70,9 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float
         goal = F.col("_share") * kept if keep is None else F.least(F.col("_tokens"), F.col("_share") * _level(sums, kept))
         cells = cells.join(sums.select(name, goal.alias(f"_{name}"), F.col("_share").alias(f"_wanted_{name}")), name)
     cells = cells.withColumn("weight", F.col("tokens").cast("double")).withColumn("_most", F.lit(float("inf")) if keep is None else F.col("weight"))
+    # A few cells fit in one task, where the windows need no shuffle.
+    tasks = max(1, cells.count() // 100_000)
+    cells = saved(cells, "cells_to_rake").coalesce(tasks)
     for _ in range(0, most_rounds, rounds):
         for _ in range(rounds):
             for name in DIMENSIONS:
@@ -78,15 +81,20 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], flatten: float
                     .withColumn("_free", F.sum(F.when(F.col("weight") < F.col("_most"), F.col("weight")).otherwise(0.0)).over(same))
                 factor = F.when(F.col("_there") >= goal, goal / F.col("_there")).when(F.col("_free") > 0, 1 + (goal - F.col("_there")) / F.col("_free")).otherwise(1.0)
                 cells = cells.withColumn("weight", F.when(F.col("_there") > 0, F.least(F.col("weight") * factor, F.col("_most") * 1e9)).otherwise(0.0))
-        cells = saved(cells, "raked_cells")
-        error = cells.groupBy("source").agg((F.abs(F.sum(F.least("weight", "_most")) - F.first("_source")) / F.greatest(F.first("_source"), F.lit(1.0))).alias("e")).agg(F.max("e")).first()[0]
-        if error < tolerance:
+        cells = saved(cells, "raked_cells").coalesce(tasks)
+        if all(_error(cells, name) < tolerance for name in DIMENSIONS):
             break
     if keep is not None and kept:
         _report_unmet(cells, kept)
     return cells.select(*DIMENSIONS, "tokens", F.least("weight", "_most").alias("weight"))
 
 
+def _error(cells: DataFrame, name: str) -> float:
+    """The largest relative error of a dimension's sums."""
+    goal = F.first(f"_{name}")
+    return cells.groupBy(name).agg((F.abs(F.sum(F.least("weight", "_most")) - goal) / F.greatest(goal, F.lit(1.0))).alias("e")).agg(F.max("e")).first()[0]
+
+
 def _report_unmet(cells: DataFrame, kept: float, least: float = 0.01) -> None:
     """Log the values whose share of the kept tokens is off by ``least`` or more, at most 20 of each dimension."""
     for name in DIMENSIONS:
@@ -109,10 +117,11 @@ def mix_documents(docs: DataFrame, targets: dict[str, dict[str, float]] | None =
     names = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in DIMENSIONS}
     cells = saved(marked.groupBy(*(c.alias(n) for n, c in names.items())).agg(F.sum("tokens").alias("tokens")), "cells")
     raked = saved(rake(cells, targets or {}, flatten, keep=keep), "weights")
-    chances = raked.select(*(F.col(n).alias(f"_{n}") for n in DIMENSIONS), (F.col("weight") / F.col("tokens")).alias("chance"))
+    chances = raked.select(F.struct(*DIMENSIONS).alias("cell"), (F.col("weight") / F.col("tokens")).alias("chance"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(1 << 40)) / (1 << 40)
-    same = [names[n] == F.col(f"_{n}") for n in DIMENSIONS]
-    return marked.join(chances, same).where(draw < F.col("chance")).select(*columns, "topic", "tokens", "chance")
+    # The row is one column, so that its names can't clash with those used here.
+    rows = marked.select(F.struct(*marked.columns).alias("row"), F.struct(*(c.alias(n) for n, c in names.items())).alias("cell"), draw.alias("draw"))
+    return rows.join(chances, "cell").where("draw < chance").select("row.*", "chance")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,15 +99,16 @@ def _slots(plan: list[tuple[int, dict[int, int]]]) -> dict[int, np.ndarray]:
 def pack(pieces: DataFrame, window: int = 2048, rows_per_group: int = 10_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, so that sequences are filled without gaps.
 
-    All other columns are kept. A length that is null, below 1 or above ``window`` gives null
+    All other columns are kept; existing ones with these two names are replaced. A length that is null, below 1 or above ``window`` gives null
     in both columns. Which of several pieces of one length goes where depends on nothing but
     their place in the saved table.
 
     The driver sees one count per length, at most ``window`` of them. Pieces of one length are numbered
     in groups of about ``rows_per_group``, so a length that most pieces have isn't one task's work.
     """
-    columns = pieces.columns
-    pieces = saved(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    # The row is one column, so that its names can't clash with those used here.
+    columns = [F.col(f"`{c}`") for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = saved(pieces.select(F.struct(*columns).alias("row"), "length", F.monotonically_increasing_id().alias("_row")), "pieces")
     groups = max(64, pieces.count() // rows_per_group)
     numbered = pieces.withColumn("_group", F.pmod(F.xxhash64("_row"), F.lit(groups)))
     fits = F.col("length").between(1, window)
@@ -133,7 +134,7 @@ def pack(pieces: DataFrame, window: int = 2048, rows_per_group: int = 10_000) ->
         return out
 
     placed = ranked.withColumn("_place", place("length", "_rank"))
-    return placed.select(*columns, "_place.sequence_id", "_place.offset")
+    return placed.select("row.*", "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,23 +99,23 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", te
     """
     used = np.flatnonzero(weights[:-1])
     values, intercept = weights[used].astype(np.float32), float(weights[-1])
-    columns = [c for c in docs.columns if c != "score"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[used] = values
         for batch in batches:
-            scores = []
-            for _, texts in slices(batch.column(len(columns))):
+            scores = [np.zeros(0)]
+            for _, texts in slices(batch):
                 rows, found = word_features(texts)
                 known = table[found] != 0
                 pairs = np.unique(rows[known] << FEATURE_BITS | found[known])
                 sums = np.bincount(pairs >> FEATURE_BITS, table[pairs & ((1 << FEATURE_BITS) - 1)], len(texts))
                 scores.append(1 / (1 + np.exp(-np.clip(sums + intercept, -30, 30))))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(np.concatenate([np.zeros(0), *scores]))], [*columns, "score"])
+            yield pa.array(np.concatenate(scores))
 
-    schema = docs.select(*columns).schema.add("score", "double")
-    return docs.select(*columns, F.col(text).cast("string").alias("_text")).mapInArrow(score, schema)
+    # Only the text goes to Python, and only the score comes back.
+    return docs.withColumn("score", score(F.col(text).cast("string")))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
 from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance
@@ -119,7 +120,7 @@ def test_repeated_lines_leave_one_of_each_group(spark):
         (1, f"{own[0]}\n{line}", "kept"), (2, f"{line.upper()}!\n{own[1]}\n---\n\n", "kept"), (3, f"{own[2]}\n{own[2]}", "kept"),
         (4, None, "kept"), (5, "", None), (6, f"{line}", "kept"), (7, f"{own[3]}\n---", "kept"), (8, near, "near"),
     ]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lines_removed string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines_removed string").withColumns({"_lines": F.lit(1), "row": F.lit(2), "lines": F.lit(3)})
     found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in drop_repeated_lines(docs).collect()}
     assert found.pop(8) == ("", 1)
     assert found == {1: (rows[0][1], 0), 2: (f"{own[1]}\n---\n\n", 1), 3: (own[2], 1), 4: (None, 0), 5: ("", 0), 6: ("", 1), 7: (rows[6][1], 0)}
@@ -192,7 +193,7 @@ def test_similar_lines_are_found_beside_a_line_that_only_looks_alike(spark):
 
 def test_lines_of_one_template_stay(spark):
     rng = np.random.default_rng(21)
-    # Made-up lines that share 6 of 10 words: no two are similar enough, however many there are.
+    # Made-up lines that share 7 of 11 words: no two are similar enough, however many there are.
     lines = [f"the order {a} of shop {b} was sent {c} on {d}" for a, b, c, d in rng.integers(0, 10**9, (4000, 4))]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 0

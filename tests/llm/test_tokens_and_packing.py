@@ -55,6 +55,19 @@ def test_count_tokens_keeps_every_row(spark, library):
     assert count_tokens(docs.limit(0), word_tokenizer()).count() == 0
 
 
+def fewest_windows(counts, capacity):
+    """A number of windows that no packing can do without.
+
+    Pieces longer than half a window lie in windows of their own. Pieces of ``short`` or more don't fit beside those longer than ``capacity - short``.
+    """
+    def needed(short):
+        own = {n: c for n, c in counts.items() if n > capacity / 2}
+        room = sum((capacity - n) * c for n, c in own.items() if n <= capacity - short)
+        others = sum(n * c for n, c in counts.items() if short <= n <= capacity / 2)
+        return sum(own.values()) + max(0, -(-(others - room) // capacity))
+    return max(map(needed, range(capacity // 2 + 1)))
+
+
 def test_plan_fills_windows_and_uses_every_piece_once():
     rng = np.random.default_rng(2)
     counts = {int(n): int(c) for n, c in zip(rng.integers(1, 101, 60), rng.integers(1, 50, 60))}
@@ -65,8 +78,7 @@ def test_plan_fills_windows_and_uses_every_piece_once():
         for n, times in filling.items():
             used[n] = used.get(n, 0) + windows * times
     assert used == counts
-    tokens = sum(n * c for n, c in counts.items())
-    assert sum(w for w, _ in plan) <= -(-tokens // 100) + 2
+    assert sum(w for w, _ in plan) <= 1.01 * fewest_windows(counts, 100)
 
 
 def test_plan_finds_an_exact_filling():
@@ -97,7 +109,7 @@ def test_packed_pieces_are_whole_and_gapless(spark, library):
 
 
 def test_pack_leaves_out_impossible_lengths(spark):
-    pieces = spark.createDataFrame([(1, 5, "x"), (2, None, "x"), (3, 0, "x"), (4, 99, "x")], "id int, length long, offset string").drop("offset")
+    pieces = spark.createDataFrame([(1, 5, "x"), (2, None, "x"), (3, 0, "x"), (4, 99, "x")], "id int, length long, offset string")
     found = {r["id"]: r["sequence_id"] for r in pack(pieces, window=10).collect()}
     assert found == {1: 0, 2: None, 3: None, 4: None}
     assert pack(pieces.limit(0), window=10).count() == 0
