@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ def test_runs_are_the_same_when_large_blocks_are_cut(spark):
         values = marks.to_numpy()
         return lambda at, others: np.bitwise_count(values[others] ^ values[at]) <= 1
 
+    small = spark.createDataFrame([(i // 4, i, bytes([int(x)])) for i, x in enumerate(rng.integers(0, 8, 400))], "block long, node long, mark binary")
+    bits = lambda marks: close(pa.array(np.frombuffer(b"".join(marks.to_pylist()), np.uint8)))
+    assert len({tuple(map(frozenset, connected_components(links_within_runs(small, "block", "mark", bits, at_once=n)).toPandas().groupby("component")["node"]))
+                for n in (1, 4, 9)}) == 1
     table = spark.createDataFrame(rows, "block long, node long, mark long")
     whole, cut = (
         {tuple(r) for r in connected_components(links_within_runs(table, "block", "mark", close, most_rows=n)).collect()} for n in (1000, 40))
