@@ -37,8 +37,8 @@ def test_runs_are_the_same_when_large_blocks_are_cut(spark):
 
     small = spark.createDataFrame([(i // 4, i, bytes([int(x)])) for i, x in enumerate(rng.integers(0, 8, 400))], "block long, node long, mark binary")
     bits = lambda marks: close(pa.array(np.frombuffer(b"".join(marks.to_pylist()), np.uint8)))
-    assert len({tuple(map(frozenset, connected_components(links_within_runs(small, "block", "mark", bits, at_once=n)).toPandas().groupby("component")["node"]))
-                for n in (1, 4, 9)}) == 1
+    groups = {frozenset(map(tuple, connected_components(links_within_runs(small, "block", "mark", bits, at_once=n)).collect())) for n in (1, 4, 9)}
+    assert len(groups) == 1 and len(min(groups)) > 50
     table = spark.createDataFrame(rows, "block long, node long, mark long")
     whole, cut = (
         {tuple(r) for r in connected_components(links_within_runs(table, "block", "mark", close, most_rows=n)).collect()} for n in (1000, 40))
