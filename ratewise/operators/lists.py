@@ -43,6 +43,19 @@ def nest_recs(pairs: DataFrame, key: str, item: str = "product_id", score: str =
                 e["product_id"].alias("product_id"), e["score"].alias("score"))).alias("recs")))
 
 
+def mended_pairs(edges: DataFrame, catalog_ids: DataFrame, above: float = 0.6) -> DataFrame:
+    """The pairs of two different catalog products with a similarity above ``above``, each in both directions.
+
+    If the stored directions differ, the greater similarity holds for both. Null and NaN are no similarity.
+    """
+    known = catalog_ids.select("product_id")
+    sound = (edges.where((F.col("product_id") != F.col("similar_id")) & (F.col("similarity") > above) & ~F.isnan("similarity"))
+             .join(known, "product_id", "left_semi").join(known.select(F.col("product_id").alias("similar_id")), "similar_id", "left_semi"))
+    both = sound.select("product_id", "similar_id", "similarity").unionByName(
+        sound.select(F.col("similar_id").alias("product_id"), F.col("product_id").alias("similar_id"), "similarity"))
+    return both.groupBy("product_id", "similar_id").agg(F.max("similarity").alias("similarity"))
+
+
 def pair_similarity(edges: DataFrame) -> DataFrame:
     """Each directed pair with its reverse similarity, 0.0 when the reverse pair is absent."""
     reverse = edges.select(F.col("product_id").alias("similar_id"),

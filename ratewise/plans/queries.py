@@ -226,6 +226,11 @@ def co_rated_products(spark, d):
     return _stored(spark, "co_rated_products", co_rated.co_rated_products(_ratings(spark, d)))
 
 
+def mend_product_recs(spark, d):
+    pairs = lists.mended_pairs(_edges(spark, d), catalog.catalog_ids(table(spark, d, "catalog_lines")))
+    return _stored(spark, "mend_product_recs", lists.nest_recs(pairs, "product_id", item="similar_id", score="similarity"))
+
+
 def fill_missing_neighbours(spark, d):
     from ratewise.plans import jobs
     target = new_work_dir(spark, "fill_missing_neighbours")
