@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import (approx, co_rated, evaluation, factors, lists, online, ranking_measures, shop_pages, similarity,
+from ratewise.operators import (approx, co_rated, evaluation, factors, lists, online, product_pages as pages, ranking_measures, shop_pages, similarity,
                                 stats, tag_neighbours)
 from ratewise.session import new_work_dir, work_root
 from ratewise.sources import catalog, history_lists, rating_lines, rating_log, tables
@@ -226,6 +226,10 @@ def co_rated_products(spark, d):
     return _stored(spark, "co_rated_products", co_rated.co_rated_products(_ratings(spark, d)))
 
 
+def product_pages(spark, d):
+    return _stored(spark, "product_pages", pages.product_pages(load_products(spark, d), _ratings(spark, d), _edges(spark, d)))
+
+
 def mend_product_recs(spark, d):
     pairs = lists.mended_pairs(_edges(spark, d), catalog.catalog_ids(table(spark, d, "catalog_lines")))
     return _stored(spark, "mend_product_recs", lists.nest_recs(pairs, "product_id", item="similar_id", score="similarity"))
