@@ -207,6 +207,29 @@ def offline_recommendations(spark: SparkSession, ratings_path: str, out_dir: str
     tables.write_table(product_lists, f"{out_dir}/product_recs")
 
 
+def release_model(spark: SparkSession, ratings_path: str, events: DataFrame, user_vectors: DataFrame, product_vectors: DataFrame,
+                  out_dir: str, seed: int = 0) -> str:
+    """Fit a new model, compare it with the given one on the newest ratings (``events``) and publish lists of the better one.
+
+    ``comparison``, ``user_recs``, ``product_recs`` and the vectors of the released model are parts of one version of ``out_dir``, so
+    readers never see lists of two models. The model in use stays unless the new one has a lower error. Returns the version's path.
+    """
+    ratings = _read_ratings(spark, ratings_path)
+    model = factors.train_als(ratings, seed=seed)
+    models = {"current": (user_vectors, product_vectors), "new": (factors.user_factors(model), factors.product_factors(model))}
+    compared = evaluation.compare_models(events, models).collect()  # two rows
+    error = {row["model"]: row["rmse"] for row in compared}
+    released = "new" if error["new"] is not None and error["new"] < error["current"] else "current"
+    comparison = spark.createDataFrame([(*row, row["model"] == released) for row in compared],
+                                       "model string, test_ratings bigint, rmse double, released boolean")
+    users, products = models[released]
+    edges = similarity.similar_products(products)
+    return tables.write_version_set(spark, out_dir, {
+        "comparison": comparison, "user_vectors": users, "product_vectors": products,
+        "user_recs": factors.user_rec_lists(factors.top_user_recs(ratings, users, products)),
+        "product_recs": lists.nest_recs(edges, "product_id", item="similar_id", score="similarity")})
+
+
 def tune_als(spark: SparkSession, ratings_path: str, out_dir: str, seed: int = 0) -> DataFrame:
     """Grid-search ALS, write every grid point to ``<out>/als_grid`` and return the best one."""
     grid = evaluation.tune_als(spark, _read_ratings(spark, ratings_path), seed=seed)
@@ -233,24 +256,27 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("fill_missing_neighbours"); p.add_argument("--catalog"); p.add_argument("--product-recs"); p.add_argument("--out")
     p = sub.add_parser("offline_recommendations"); p.add_argument("--ratings"); p.add_argument("--out")
     p.add_argument("--seed", type=int, default=0)
+    p = sub.add_parser("release_model"); p.add_argument("--ratings"); p.add_argument("--log"); p.add_argument("--user-vectors")
+    p.add_argument("--product-vectors"); p.add_argument("--out"); p.add_argument("--seed", type=int, default=0)
     p = sub.add_parser("tune_als"); p.add_argument("--ratings"); p.add_argument("--out")
     p.add_argument("--seed", type=int, default=0)
     p = sub.add_parser("refresh_user_recs"); p.add_argument("--log"); p.add_argument("--ratings")
     p.add_argument("--product-vectors"); p.add_argument("--lists", help="stored lists, replaced for users with an event in the log")
     for name in ("log_filter_stream", "forward_rating_topic", "rating_event_stream", "online_recommendations_stream",
-                 "rating_counts_stream"):
+                 "rating_counts_stream", "rising_products_stream"):
         p = sub.add_parser(name)
         p.add_argument("--source", help="log folder, or topic with --source-format kafka")
         p.add_argument("--source-format", default="kafka" if name == "forward_rating_topic" else "parquet")
         p.add_argument("--source-option", action="append", default=[], metavar="KEY=VALUE")
         p.add_argument("--root", help="folder for the sink tables, state and checkpoint")
         p.add_argument("--available-now", action="store_true",
-                       help="process what is available, then stop (default: a micro-batch every 2 seconds)")
+                       help="process what is available, then stop")
+        p.add_argument("--every", default="10 minutes" if name == "rising_products_stream" else "2 seconds", help="time between micro-batches")
         if name in ("log_filter_stream", "forward_rating_topic"):
             p.add_argument("--sink", help="output folder, or topic with --sink-format kafka")
             p.add_argument("--sink-format", default="kafka" if name == "forward_rating_topic" else "parquet")
             p.add_argument("--sink-option", action="append", default=[], metavar="KEY=VALUE")
-        if name in ("online_recommendations_stream", "rating_counts_stream"):
+        if name in ("online_recommendations_stream", "rating_counts_stream", "rising_products_stream"):
             p.add_argument("--ratings", nargs="+", help="folders of the rating store; files added later count from then on")
         if name == "online_recommendations_stream":
             p.add_argument("--product-recs")
@@ -274,6 +300,10 @@ def main(argv: list[str] | None = None) -> None:
                           spark.read.parquet(args.product_vectors), args.lists)
     elif args.job == "offline_recommendations":
         offline_recommendations(spark, args.ratings, args.out, args.seed)
+    elif args.job == "release_model":
+        version = release_model(spark, args.ratings, rating_log.distinct_events(spark.read.parquet(args.log)), spark.read.parquet(args.user_vectors),
+                                spark.read.parquet(args.product_vectors), args.out, args.seed)
+        spark.read.parquet(f"{version}/comparison").show()
     elif args.job == "tune_als":
         tune_als(spark, args.ratings, args.out, args.seed).show()
     else:
@@ -282,9 +312,9 @@ def main(argv: list[str] | None = None) -> None:
 
 def run_stream(spark: SparkSession, args) -> None:
     """Start one of the log streams from parsed command-line arguments and wait for it."""
-    from ratewise.streaming import log_stream, online_stream
+    from ratewise.streaming import log_stream, online_stream, rising_products
 
-    trigger = {"availableNow": True} if args.available_now else {"processingTime": "2 seconds"}
+    trigger = {"availableNow": True} if args.available_now else {"processingTime": args.every}
     options = dict(o.split("=", 1) for o in args.source_option)
     common = dict(source_format=args.source_format, source_options=options, trigger=trigger)
     if args.job == "log_filter_stream":
@@ -302,6 +332,8 @@ def run_stream(spark: SparkSession, args) -> None:
         _, queries = online_stream.online_recommendations_stream(
             spark, args.source, args.ratings, spark.read.parquet(args.product_recs), args.root, **common)
         return online_stream.wait(queries)
+    elif args.job == "rising_products_stream":
+        query = rising_products.rising_products_stream(spark, args.source, args.ratings, args.root, **common)
     else:
         query = online_stream.rating_counts_stream(spark, args.source, args.ratings, args.root, **common)
     query.awaitTermination()

@@ -13,8 +13,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.operators import (approx, co_rated, evaluation, factors, lists, online, product_pages as pages, ranking_measures, shop_pages, similarity,
-                                stats, tag_neighbours)
+from ratewise.operators import (approx, co_rated, evaluation, factors, list_opens, lists, online, product_pages as pages, ranking_measures, shop_pages,
+                                similarity, stats, tag_neighbours)
 from ratewise.session import new_work_dir, work_root
 from ratewise.sources import catalog, history_lists, rating_lines, rating_log, tables
 
@@ -326,6 +326,12 @@ def offline_product_recs(spark, d):
     return tables.read_current(spark, f"{out}/product_recs")
 
 
+def release_model(spark, d):
+    from ratewise.plans import jobs
+    version = jobs.release_model(spark, f"{d}/product_ratings.parquet", _events(spark, d), *_vectors(spark, d), new_work_dir(spark, "release_model"))
+    return spark.read.parquet(f"{version}/comparison")
+
+
 def refresh_user_recs(spark, d):
     from ratewise.plans import jobs
     target = new_work_dir(spark, "refresh_user_recs") + "/user_recs"
@@ -370,6 +376,10 @@ def latest_event_recommendations(spark, d):
                                                            _edges(spark, d)))
 
 
+def online_list_opens(spark, d):
+    return list_opens.list_opens(event_recommendations(spark, d), rating_log.page_views(table(spark, d, "rating_log")))
+
+
 def shop_page_lists(spark, d):
     events, ratings = _events(spark, d), _ratings(spark, d)
     rated = ratings.select("user_id", "product_id").unionByName(events.select("user_id", "product_id")).distinct()
@@ -505,3 +515,13 @@ def rating_counts_stream(spark, d):
     root = new_work_dir(spark, "rating_counts_stream")
     online_stream.rating_counts_stream(spark, _log_source(d), f"{d.rstrip('/')}/product_ratings.parquet", root).awaitTermination()
     return online_stream.read_rating_counts(spark, root)
+
+
+def rising_products_stream(spark, d):
+    from ratewise.streaming import rising_products
+    root = new_work_dir(spark, "rising_products_stream")
+    # The log in several files, so that later batches correct the lists of earlier ones.
+    table(spark, d, "rating_log").repartitionByRange(3, "seq").write.parquet(f"{root}/log")
+    rising_products.rising_products_stream(spark, f"{root}/log", f"{d.rstrip('/')}/product_ratings.parquet", root,
+                                           max_files_per_trigger=1).awaitTermination()
+    return rising_products.read_rising_products(spark, root)

@@ -42,6 +42,17 @@ def parse_rating_events(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return select_where(classify_payloads(log, keep), F.col("reason").isNull(), ["seq", *keep, *RATING_COLUMNS])
 
 
+def page_views(log: DataFrame) -> DataFrame:
+    """``user_id, product_id, at`` of product page views, ``at`` in epoch seconds.
+
+    Records with the same text are one view, at the earliest arrival.
+    """
+    found = [F.regexp_extract("value", r"view /product/([0-9]+) user=([0-9]+)", i).try_cast("bigint") for i in (1, 2)]
+    views = log.where(F.col("value").contains("view /product/")).groupBy("value").agg(F.min("arrived_at").alias("_first"))
+    parsed = views.select(found[1].alias("user_id"), found[0].alias("product_id"), F.unix_seconds("_first").alias("at"))
+    return select_where(parsed, F.col("user_id").isNotNull() & F.col("product_id").isNotNull(), parsed.columns)
+
+
 def payload_quarantine(log: DataFrame) -> DataFrame:
     """Marked records without a usable rating: ``seq, payload, reason``."""
     return select_where(classify_payloads(log), F.col("reason").isNotNull(), ["seq", "payload", "reason"])

@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from oracle import compare
 from pyspark.sql import functions as F
 
 from ratewise.operators import lists, online
 from ratewise.plans import queries
 from ratewise.sources import rating_log
-from ratewise.streaming import log_stream, online_stream
+from ratewise.streaming import log_stream, online_stream, rising_products
 
 
 @pytest.fixture(scope="module")
@@ -211,3 +212,14 @@ def test_lists_after_a_merge_equal_batch_lists(spark, data_root, folder):
                   + online.latest_recommendations(arrived.join(late, "user_id", "left_anti"), store, edges).collect())
     assert _lists(queries.online_recs_after_merge(spark, d).collect()) == want
     assert want != _lists(online.latest_recommendations(arrived, merged, edges).collect())
+
+
+def test_rising_products_after_a_restart_and_redelivery(spark, small_dir, log_files, tmp_dir):
+    src, ratings = f"{tmp_dir}/src", f"{small_dir}/product_ratings.parquet"
+    for names in (["d", "b"], ["a", "c"]):  # later records first, then the others after a restart
+        _feed(spark, log_files, names, src)
+        rising_products.rising_products_stream(spark, src + "/*", ratings, f"{tmp_dir}/rising", max_files_per_trigger=1).awaitTermination()
+    again = spark.read.parquet(f"{log_files}/stage/b").withColumn("arrived_at", F.col("arrived_at") + F.expr("INTERVAL 1 HOUR"))
+    again.write.parquet(f"{src}/again")
+    rising_products.rising_products_stream(spark, src + "/*", ratings, f"{tmp_dir}/rising").awaitTermination()
+    assert compare(rising_products.read_rising_products(spark, f"{tmp_dir}/rising"), small_dir, "rising_products_stream") is None
