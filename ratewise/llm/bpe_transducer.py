@@ -30,8 +30,9 @@ from ratewise.llm.text_buffer import DIGIT, SPACE, byte_classes, join_texts
 CHUNK_BYTES = 384
 #: Longer words take their steps alone; otherwise each would lengthen the steps of all chunks.
 LONG_WORD = 256
-#: A transition is numbered by its column (a byte, plus 256 if it ends a word) and its state. Columns
-#: that no text uses take no memory. When all states are taken, the tables are dropped and built anew.
+#: A transition is numbered by its column and its state. A column stands for a byte, or for a byte that ends a
+#: word (plus 256). Columns are dealt out when texts first use them, so the used ones lie side by side and the
+#: rest of the tables takes no memory. When all states are taken, the tables are dropped and built anew.
 STATE_BITS = 18
 STATES, LAST, BLANK = 1 << STATE_BITS, 256, 32
 MISSING, START = 0, 1
@@ -88,7 +89,9 @@ class WordTransducer:
         self.memory, self.states = [()], {}
         self.next, self.emitted, self.token = (np.zeros(2 * LAST << STATE_BITS, t) for t in (np.int32, np.int8, np.min_scalar_type(len(self.lengths))))
         self._state((b"", (NONE,), (0,)))
-        self.next[BLANK << STATE_BITS:(BLANK + 1) << STATE_BITS] = START
+        self.columns, self.column_codes = np.full(2 * LAST, -1, np.int32), [BLANK]
+        self.columns[BLANK] = 0
+        self.next[:STATES] = START
 
     def _state(self, memory: tuple) -> int:
         if memory not in self.states:
@@ -118,14 +121,15 @@ class WordTransducer:
     def _compile(self, transition: int) -> None:
         """Work out one transition from the memory of its state."""
         column, state = divmod(transition, STATES)
+        code = self.column_codes[column]
         recent, lasts, counts = self.memory[state]
-        text = recent + bytes([column % LAST])
-        known = self.final if column >= LAST else self.inner
+        text = recent + bytes([code % LAST])
+        known = self.final if code >= LAST else self.inner
         start = next(i for i in range(len(text)) if lasts[i] != CLOSED and (token := known.get(text[i:])) is not None
                      and (lasts[i] == NONE or self._fit(lasts[i], token)))
         emitted = counts[start] + 1
         following = START
-        if column < LAST:
+        if code < LAST:
             # Places where no coming token begins are forgotten, so that more texts share a state.
             open_at = [text[i:] in self.openings for i in range(len(text) + 1)]
             keep = open_at.index(True)
@@ -146,12 +150,12 @@ class WordTransducer:
         return taken
 
     def _scan(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The transition taken at each byte of the buffer; codes hold the columns."""
-        taken = np.full(len(codes), (BLANK << STATE_BITS) + START, np.int32)
+        """The transition taken at each byte of the buffer; codes hold the columns, that of blanks being 0."""
+        taken = np.full(len(codes), START, np.int32)
         long = ends - starts > LONG_WORD
         words = [(a, b, self._alone(codes[a:b])) for a, b in zip(starts[long].tolist(), ends[long].tolist())]
         for a, b, _ in words:
-            codes[a:b] = BLANK << STATE_BITS
+            codes[a:b] = 0
         starts, ends = starts[~long], ends[~long]
         first = np.flatnonzero(np.diff(starts // CHUNK_BYTES, prepend=-1))
         begin = starts[first]
@@ -218,9 +222,13 @@ class WordTransducer:
         starts, ends = self._words(data, kind)
         codes = np.where(kind == SPACE, BLANK, data).astype(np.int32)
         codes[ends - 1] += LAST
-        final = np.flatnonzero(np.bincount(codes[ends - 1], minlength=2 * LAST))
-        self.next[final << STATE_BITS] = START  # after a missing transition, go on with the next word; unused columns stay untouched
-        return self._scan(codes << STATE_BITS, starts, ends), starts, ends
+        used = np.bincount(codes, minlength=2 * LAST) > 0
+        for code in np.flatnonzero(used & (self.columns < 0)).tolist():
+            self.columns[code] = column = len(self.column_codes)
+            self.column_codes.append(code)
+            if code >= LAST:
+                self.next[column << STATE_BITS] = START  # after a missing transition, go on with the next word
+        return self._scan(self.columns[codes] << STATE_BITS, starts, ends), starts, ends
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Number of tokens of each text."""
