@@ -99,7 +99,9 @@ def top_user_recs(ratings: DataFrame, user_vectors: DataFrame, product_vectors:
     if exclude_rated:
         exclude = ratings.select(F.col("user_id").alias("left_id"),
                                  F.col("product_id").alias("right_id")).distinct()
-    top = blocked_top_k(users, items, k, min_score=0.0, exclude=exclude, **block_options)
+    # The vector tables bound the number of rows; counting the known ones would read the ratings again.
+    sizes = {"n_left": user_vectors.count(), "n_right": product_vectors.count(), **block_options}
+    top = blocked_top_k(users, items, k, min_score=0.0, exclude=exclude, **sizes)
     return top.select(F.col("left_id").alias("user_id"), "rank",
                       F.col("right_id").alias("product_id"), "score")
 

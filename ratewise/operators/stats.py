@@ -47,22 +47,21 @@ def average_scores(ratings: DataFrame) -> DataFrame:
 def rating_statistics(ratings: DataFrame, tz: str = "UTC") -> DataFrame:
     """The three rankings in one long table ``statistic, product_id, year_month, value``.
 
-    One scan and one shuffle: ratings are reduced to ``(year_month, product_id)``
-    counts and score sums, and the all-time count and mean are rolled up from
-    that much smaller table.
+    The store is scanned once: ratings are reduced to ``(year_month, product_id)`` counts and score sums, and a product's
+    months are then gathered in one row, which gives all of its statistics.
     """
     monthly = (with_year_month(ratings, tz).groupBy("year_month", "product_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("total")))
-    per_product = monthly.groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    null_month = F.lit(None).cast("int").alias("year_month")
-    return (
-        per_product.select(F.lit("count").alias("statistic"), "product_id", null_month,
-                           F.col("n").cast("double").alias("value"))
-        .unionByName(monthly.select(F.lit("monthly_count").alias("statistic"), "product_id",
-                                    "year_month", F.col("n").cast("double").alias("value")))
-        .unionByName(per_product.select(F.lit("average").alias("statistic"), "product_id", null_month,
-                                        (F.col("total") / F.col("n")).alias("value")))
-    )
+    products = monthly.groupBy("product_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"),
+                                                 F.collect_list(F.struct("year_month", "n")).alias("months"))
+
+    def row(statistic: str, year_month: F.Column, value: F.Column) -> F.Column:
+        return F.struct(F.lit(statistic).alias("statistic"), F.col("product_id"), year_month.alias("year_month"), value.cast("double").alias("value"))
+
+    no_month = F.lit(None).cast("int")
+    return products.select(F.inline(F.concat(
+        F.array(row("count", no_month, F.col("n")), row("average", no_month, F.col("total") / F.col("n"))),
+        F.transform("months", lambda m: row("monthly_count", m["year_month"], m["n"])))))
 
 
 def distinct_ids(ratings: DataFrame) -> DataFrame:

@@ -51,7 +51,10 @@ def _stored(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 
 
 def load_products(spark, d):
-    return catalog.parse_catalog(table(spark, d, "catalog_lines"))
+    from ratewise.plans import jobs
+    out = new_work_dir(spark, "load_products")
+    jobs.load_products(spark, f"{d}/catalog_lines.parquet", out)
+    return tables.read_current(spark, f"{out}/products")
 
 
 def catalog_quarantine(spark, d):
@@ -67,7 +70,10 @@ def tag_counts(spark, d):
 
 
 def load_ratings(spark, d):
-    return rating_lines.parse_rating_lines(table(spark, d, "rating_lines"))
+    from ratewise.plans import jobs
+    store = new_work_dir(spark, "load_ratings")
+    jobs.load_ratings(spark, f"{d}/rating_lines.parquet", store)
+    return spark.read.schema(tables.RATING_SCHEMA).parquet(f"{store}/ratings").select(*rating_lines.RATING_COLUMNS)
 
 
 def rating_line_quarantine(spark, d):

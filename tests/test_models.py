@@ -1,7 +1,9 @@
 """Factor-model fitting, listing and evaluation laws."""
 
+import itertools
 import math
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,4 +89,18 @@ def test_split_laws(ratings):
 
 def test_small_grid(spark, ratings):
     grid = evaluation.tune_als(spark, ratings, ranks=(2, 3), reg_params=(1.0, 0.1), max_iter=2, seed=1).collect()
-    assert len(grid) == 4 and all(r.rmse is None or r.rmse >= 0 for r in grid)
+    parts = evaluation.split_ratings(ratings, seed=1)
+    train, test = (parts.where(F.col("part") == part).drop("part") for part in ("train", "test"))
+    rows = [(r.user_id, r.product_id, r.score) for r in test.collect()]
+    repeats = Counter((u, p) for u, p, _ in rows)
+    expected = {}
+    for rank, reg in itertools.product((2, 3), (1.0, 0.1)):
+        model = factors.train_als(train, rank=rank, max_iter=2, reg_param=reg, seed=1)
+        users = {r.user_id: r.features for r in factors.user_factors(model).collect()}
+        products = {r.product_id: r.features for r in factors.product_factors(model).collect()}
+        # Every actual row meets all predictions of its pair, one per row.
+        errors = [(repeats[u, p], (s - math.sumprod(users[u], products[p])) ** 2) for u, p, s in rows if u in users and p in products]
+        expected[rank, reg] = math.sqrt(sum(n * e for n, e in errors) / sum(n for n, _ in errors))
+    assert {(r["rank"], r.reg_param): r.rmse for r in grid} == pytest.approx(expected, rel=1e-3)
+    best = evaluation.best_params(spark.createDataFrame(grid)).first()
+    assert (best["rank"], best.reg_param) == min(expected, key=expected.get)

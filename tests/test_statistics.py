@@ -47,3 +47,8 @@ def test_user_activity_and_latest_pair(ratings):
     latest = {(r.user_id, r.product_id): (r.score, r.ts, r.rating_count)
               for r in stats.latest_score_per_pair(ratings).collect()}
     assert latest[(1, 10)] == (4.0, 1706745601, 2)
+
+
+def test_statistics_read_the_store_once(spark, small_dir):
+    plan = stats.rating_statistics(spark.read.parquet(f"{small_dir}/product_ratings.parquet"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 1
