@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance
+from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance, parities
 from ratewise.llm.repeated_passages import remove_repeated_passages
 from ratewise.llm.runs import links_within_runs
 from ratewise.llm.similar_documents import TokenGroupMatrix, similar_documents
@@ -202,3 +202,12 @@ def test_lines_of_one_template_stay(spark):
     lines = [f"the order {a} of shop {b} was sent {c} on {d}" for a, b, c, d in rng.integers(0, 10**9, (4000, 4))]
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
     assert drop_repeated_lines(docs).where("lines_removed > 0").count() == 0
+
+
+def test_sketches_tell_lines_of_few_repeated_words_apart():
+    words = np.repeat(np.arange(1, 9, dtype="<u4"), 20)  # eight lines of one word each, twenty times
+    sketches = parities(words, np.repeat(np.arange(8), 20), 8, 64)
+    for i, j in combinations(range(8), 2):
+        assert np.bitwise_count(sketches[i] ^ sketches[j]).sum() > 8  # four edits change eight bits at most
+    one_edit = parities(np.append(words[:19], np.uint32(7)), np.zeros(20, np.int64), 1, 64)
+    assert np.bitwise_count(sketches[0] ^ one_edit[0]).sum() <= 2
