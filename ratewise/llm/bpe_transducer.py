@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import json
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from ratewise.llm.text_buffer import DIGIT, SPACE, byte_classes, join_texts
+from ratewise.llm.worker_memory import kept
 
 CHUNK_BYTES = 384
 #: Longer words take their steps alone; otherwise each would lengthen the steps of all chunks.
@@ -270,7 +271,6 @@ class WordTransducer:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int32)
 
 
-@lru_cache(2)
 def load_transducer(path: str) -> WordTransducer:
-    """One transducer per worker process and file, with all states compiled so far."""
-    return WordTransducer(path)
+    """One transducer per worker process, with all states compiled so far."""
+    return kept(("transducer", path), lambda: WordTransducer(path))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm.folds import held_out
 from ratewise.llm.text_buffer import join_texts, mix, slices, span_hasher, word_spans
+from ratewise.llm.worker_memory import release
 
 #: Features are hashed to so many bits.
 FEATURE_BITS = 20
@@ -71,6 +72,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 9000, ep
         .join(F.broadcast(picked), key).select("_label", "_text", F.xxhash64(key).alias("_order"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 rows, found = word_features(texts)
@@ -102,6 +104,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", te
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release()
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[used] = values
         for batch in batches:

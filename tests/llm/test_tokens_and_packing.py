@@ -1,10 +1,12 @@
 import os
+import weakref
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from ratewise.llm import worker_memory
 from ratewise.llm.bpe_transducer import WordTransducer
 from ratewise.llm.packing import pack, plan_windows, token_pieces
 from ratewise.llm.token_counts import count_tokens, word_tokenizer
@@ -119,3 +121,17 @@ def test_checksum_of_ids(spark):
     docs = spark.createDataFrame([(1, "one two")], "doc_id long, text string")
     row = token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).selectExpr("crc32(token_ids) c", "token_ids").first()
     assert row["c"] == zlib.crc32(bytes(row["token_ids"]))
+
+
+def test_a_worker_keeps_one_large_object_and_lets_it_go():
+    class Table:
+        pass
+
+    first = worker_memory.kept("first", Table)
+    assert worker_memory.kept("first", Table) is first
+    left = weakref.ref(first)
+    del first
+    second = weakref.ref(worker_memory.kept("second", Table))
+    assert left() is None and second() is not None
+    worker_memory.release()
+    assert second() is None
