@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components
-from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance, parities
+from ratewise.llm.line_dedup import drop_repeated_lines, edit_distance, parities, shortest_links
 from ratewise.llm.repeated_passages import remove_repeated_passages
 from ratewise.llm.runs import links_within_runs
 from ratewise.llm.similar_documents import TokenGroupMatrix, similar_documents
@@ -211,3 +211,14 @@ def test_sketches_tell_lines_of_few_repeated_words_apart():
         assert np.bitwise_count(sketches[i] ^ sketches[j]).sum() > 8  # four edits change eight bits at most
     one_edit = parities(np.append(words[:19], np.uint32(7)), np.zeros(20, np.int64), 1, 64)
     assert np.bitwise_count(sketches[0] ^ one_edit[0]).sum() <= 2
+
+
+def test_a_group_of_near_copies_needs_one_link_per_line():
+    groups = [[40, 7, 12, 99, 63], [5, 80], [3, 21, 22, 30]]
+    every_pair = [pair for group in groups for pair in combinations(group, 2)]
+    path = list(zip(range(100, 160), range(101, 161)))
+    links = np.array(every_pair * 9 + path[::-1], np.int64).T
+    expected = {(min(g), x) for g in [*groups, range(100, 161)] for x in g if x != min(g)}
+    found = shortest_links(links)
+    assert found.shape[1] == len(expected) and set(map(tuple, found.T.tolist())) == expected
+    assert shortest_links(np.zeros((2, 0), np.int64)).shape == (2, 0)
