@@ -34,6 +34,22 @@ def test_co_liked_products_with_a_very_active_user(spark, part_size):
     assert {(r.product_id, r["rank"]): (r.similar_id, r.common_users, round(r.similarity, 9)) for r in got.collect()} == want
 
 
+@pytest.mark.parametrize("likes", [(60, 45, 30), (70,) * 10])
+def test_co_liked_products_of_busy_users_are_found_without_listing_their_pairs(spark, likes):
+    rng = random.Random(len(likes))
+    # Made-up ratings: some users like most products, others a few, so many pairs have only busy users in common.
+    liked = {u: set(rng.sample(range(80), n)) for u, n in enumerate([*likes, *(rng.randrange(1, 5) for _ in range(40))])}
+    users = {p: {u for u in liked if p in liked[u]} for p in range(80)}
+    want = set()
+    for p in users:
+        found = sorted((-len(users[p] & users[q]) ** 2 / len(users[q]), q) for q in users if q != p and users[p] & users[q])[:20]
+        want |= {(p, i + 1, q, len(users[p] & users[q])) for i, (_, q) in enumerate(found)}
+    rows = spark.createDataFrame([(u, p, 5.0, 1) for u in liked for p in liked[u]], RATINGS)
+    got = co_rated.co_rated_products(rows, busy_likes=20).drop("similarity")
+    assert {tuple(r) for r in got.collect()} == want
+    assert co_rated.busiest_users(co_rated.liked_pairs(rows), 20) == list(range(min(8, len(likes))))
+
+
 def test_rare_tags_first_gives_the_same_lists(spark):
     rng = random.Random(2)
     # Made-up tags: one on every product, two on most, the others rare; product 99 has none but the first.
