@@ -120,6 +120,18 @@ def test_streams_start_without_ratings_and_go_on(spark, tmp_dir):
         assert log_stream.read_batches(spark, f"{tmp_dir}/ev", log_stream.EVENT_SCHEMA).count() == part
 
 
+def test_users_of_a_batch_are_tracked_by_spark_alone(spark):
+    # Made-up ratings: user 1 has an event and 30 stored ratings, one of them newer; user 2 has stored ratings only.
+    stored = spark.createDataFrame([(u, p, 2.0, p) for u in (1, 2) for p in range(30)] + [(1, 5, 3.0, 99)], online_stream.RATING_SCHEMA)
+    users = online_stream.renewed_users(stored, spark.createDataFrame([(1, 7, 4.0, 50)], online_stream.RATING_SCHEMA))
+    row, = users.collect()
+    assert (row.user_id, row.product_id, row.score, row.ts) == (1, 7, 4.0, 50)
+    assert [tuple(h) for h in row.history] == [(5, 3.0), (7, 4.0)] + [(p, 2.0) for p in range(29, 10, -1)]
+    assert sorted(row.rated) == list(range(30))
+    # A Python call for each user would take most of the time of a large store.
+    assert "InPandas" not in users._jdf.queryExecution().toString()
+
+
 def test_merged_drop_counts_for_later_events_only(spark, tmp_dir):
     # Made-up case: both users rate product 7, whose neighbours are 8 and 9; the drop says that both have rated 8 already.
     near = [(7, [(8, 0.9), (9, 0.8)]), (8, [(7, 0.9)]), (9, [(7, 0.8)])]
