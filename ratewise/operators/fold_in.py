@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,19 +12,51 @@ from ratewise.operators.factors import ALS_REG_PARAM, USER_LIST_SIZE
 from ratewise.operators.lists import nest_recs
 
 
+#: Users whose normal equations are solved together.
+_USERS_AT_ONCE = 256
+
+
+def _fit_users(reg_param: float):
+    """Solves for all users of a partition that is sorted by user; the rows of a batch's last user wait for the next batch."""
+    def solved(pdf: pd.DataFrame):
+        v, n, total = np.stack(pdf["vec"]), pdf["n"].to_numpy(), pdf["total"].to_numpy()
+        users, starts = np.unique(pdf["user_id"].to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(pdf))
+        for first in range(0, len(users), _USERS_AT_ONCE):
+            some = [slice(s, e) for s, e in zip(starts[first:first + _USERS_AT_ONCE], ends[first:first + _USERS_AT_ONCE])]
+            gram = np.stack([(v[u].T * n[u]) @ v[u] + reg_param * n[u].sum() * np.eye(v.shape[1]) for u in some])
+            target = np.stack([v[u].T @ total[u] for u in some])
+            yield pd.DataFrame({"user_id": users[first:first + _USERS_AT_ONCE], "features": list(np.linalg.solve(gram, target[:, :, None])[:, :, 0])})
+
+    def run(batches):
+        waiting = []
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            whole = pdf["user_id"].to_numpy() != pdf["user_id"].iloc[-1]
+            if whole.any() or (waiting and waiting[-1]["user_id"].iloc[-1] != pdf["user_id"].iloc[-1]):
+                yield from solved(pd.concat([*waiting, pdf[whole]], ignore_index=True))
+                waiting = []
+            waiting.append(pdf[~whole])
+        if waiting:
+            yield from solved(pd.concat(waiting, ignore_index=True))
+    return run
+
+
 def fold_in_users(ratings: DataFrame, product_vectors: DataFrame, reg_param: float = ALS_REG_PARAM,
                   products_per_part: int = 20_000) -> DataFrame:
     """``user_id, features``: the regularised least-squares fit of each user's ratings to the product vectors.
 
     The vector ``x`` minimises the sum of ``(score - x.v)**2`` plus ``reg_param * n * |x|**2`` over the user's ``n``
     ratings of products with a vector ``v``; repeats count each time.  Users without such a rating get no row.
-    Normal equations add up, so a user's products are summed in parts of about ``products_per_part``.
+    Normal equations add up, so only users with more than ``products_per_part`` products are summed in parts; all others are solved where
+    their ratings meet, many at a time.
     """
-    parts = max(1, math.ceil(product_vectors.count() / products_per_part))
     vectors = product_vectors.where(F.col("features").isNotNull()).select(
         "product_id", F.col("features").cast("array<double>").alias("vec"))
-    rated = ratings.where(F.col("score").isNotNull()).groupBy("user_id", "product_id").agg(
+    rated = ratings.where(F.col("score").isNotNull() & F.col("user_id").isNotNull()).groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("score").alias("total"))
+    large = rated.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / products_per_part).alias("parts")).where("parts > 1")
 
     def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("product_id")
@@ -39,9 +69,12 @@ def fold_in_users(ratings: DataFrame, product_vectors: DataFrame, reg_param: flo
         gram = pdf["gram"].sum().reshape(len(target), -1) + reg_param * pdf["n"].sum() * np.eye(len(target))
         return pd.DataFrame({"user_id": pdf["user_id"].iloc[:1], "features": [np.linalg.solve(gram, target)]})
 
-    sums = (rated.join(vectors, "product_id").withColumn("part", _block_of("product_id", parts))
+    schema = "user_id long, features array<double>"
+    fitted = (rated.join(large, "user_id", "left_anti").join(vectors, "product_id").select("user_id", "product_id", "n", "total", "vec")
+              .repartition("user_id").sortWithinPartitions("user_id", "product_id").mapInPandas(_fit_users(reg_param), schema))
+    sums = (rated.join(large, "user_id").join(vectors, "product_id").withColumn("part", _block_of("product_id", F.col("parts")))
             .groupBy("user_id", "part").applyInPandas(add_up, "user_id long, n long, gram array<double>, target array<double>"))
-    return sums.groupBy("user_id").applyInPandas(solve, "user_id long, features array<double>")
+    return fitted.unionByName(sums.groupBy("user_id").applyInPandas(solve, schema))
 
 
 def refreshed_lists(events: DataFrame, ratings: DataFrame, product_vectors: DataFrame,

@@ -1,8 +1,10 @@
 """Refreshed user lists; all ratings and vectors are made up for the test."""
 
 import numpy as np
+import pandas as pd
+import pytest
 
-from ratewise.operators.fold_in import fold_in_users
+from ratewise.operators.fold_in import _fit_users, fold_in_users
 from ratewise.plans import jobs
 from ratewise.sources import tables
 
@@ -30,6 +32,14 @@ def test_vectors_solve_least_squares_in_any_number_of_parts(spark):
             assert np.allclose(features, _least_squares(user))
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 100])
+def test_users_solved_together_may_lie_in_several_batches(size):
+    rows = pd.DataFrame([(u, p, 1, s, np.array(VECTORS[p])) for u, p, s in RATED if p in VECTORS], columns=["user_id", "product_id", "n", "total", "vec"])
+    found = pd.concat(_fit_users(0.01)(rows.iloc[i:i + size] for i in range(0, len(rows), size)))
+    assert list(found["user_id"]) == [7, 8]
+    assert all(np.allclose(x, _least_squares(u)) for u, x in zip(found["user_id"], found["features"]))
+
+
 def test_only_lists_of_users_with_events_are_replaced(spark, tmp_dir):
     schema = "user_id long, product_id long, score double, ts long"
     store = spark.createDataFrame([(*r, 1) for r in RATED[:2] + RATED[4:]], schema)
