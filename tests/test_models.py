@@ -5,10 +5,11 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ratewise.operators import evaluation, factors
+from ratewise.operators import block_als, evaluation, factors
 from ratewise.plans import jobs
 from ratewise.sources import tables
 
@@ -104,3 +105,29 @@ def test_small_grid(spark, ratings):
     assert {(r["rank"], r.reg_param): r.rmse for r in grid} == pytest.approx(expected, rel=1e-3)
     best = evaluation.best_params(spark.createDataFrame(grid)).first()
     assert (best["rank"], best.reg_param) == min(expected, key=expected.get)
+
+
+def test_few_ratings_need_few_equations(monkeypatch):
+    rng = np.random.default_rng(1)
+    vectors, counts = rng.normal(size=(40, 30)).astype(np.float32), np.array([1, 4, 4, 29, 30, 75])
+    starts, sources, ratings = np.cumsum(counts) - counts, rng.integers(0, 40, counts.sum()), rng.uniform(1, 5, counts.sum()).astype(np.float32)
+    expected = []
+    for start, n in zip(starts, counts):
+        v = vectors[sources[start:start + n]].astype(float)
+        expected.append(np.linalg.solve(v.T @ v + 0.1 * n * np.eye(30), v.T @ ratings[start:start + n]))
+    sizes, solve = [], np.linalg.solve
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: sizes.append(a.shape[-1]) or solve(a, b))
+    assert block_als.least_squares(starts, counts, sources, ratings, vectors, 0.1) == pytest.approx(np.array(expected), rel=1e-4, abs=1e-5)
+    assert sizes == [1, 4, 29, 30, 30]
+
+
+def test_fit_in_blocks_predicts_as_mllib_does(spark, ratings):
+    train = ratings.where("user_id % 7 != 0 or product_id % 2 = 0")
+    pairs = ratings.select("user_id", "product_id").distinct().withColumn("score", F.lit(0.0)).union(
+        spark.createDataFrame([(-5, 1, 0.0), (1, -5, 0.0)], "user_id long, product_id long, score double"))
+    dealt, n_blocks = block_als.dealt_ratings(factors.als_input(train), factors.als_input(pairs))
+    start = factors.train_als(train, rank=40, max_iter=0, seed=2)
+    found = {(r.user_id, r.product_id): r.prediction for r in block_als.held_out_predictions(start, dealt, n_blocks, 2, 0.1).collect()}
+    model = factors.train_als(train, rank=40, max_iter=2, reg_param=0.1, seed=2)
+    expected = factors.predict_pairs(pairs, factors.user_factors(model), factors.product_factors(model)).collect()
+    assert found == pytest.approx({(r.user_id, r.product_id): r.prediction for r in expected}, rel=1e-3, abs=1e-3)
